@@ -147,27 +147,31 @@ def gate_points(nav: DataFrame, chunk_s: int = 3600) -> DataFrame:
     )
 
 
-def clean_depth(
-    nav: DataFrame,
+def gate_chunks(
+    points: DataFrame,
     initial_state: DataFrame | None = None,
-    chunk_s: int = 3600,
     max_rounds: int = 10_000,
 ) -> tuple[DataFrame, DataFrame]:
-    """Gate verdict for every stored second, and the exit state per vessel.
+    """Gate verdicts of chunked points and every chunk's exit state, by fixed point.
 
-    ``initial_state(vessel_id, state)`` continues a previous run; vessels
-    without one start empty.  Returns ``(verdicts, exit_states)`` where
-    verdicts has ``vessel_id, ts, rec_id, depth_m, lat, lng, verdict``.
+    ``points`` come from ``gate_points``.  Round one runs every chunk from
+    the empty state (the vessel's first chunk from ``initial_state``); each
+    later round re-runs only chunks whose entry state, the exit state of the
+    vessel's previous chunk, changed.  Returns ``(verdicts, chunk_exits)``:
+    ``vessel_id, _chunk, ts, verdict`` and ``vessel_id, _chunk, exit_state``.
     """
-    spark = nav.sparkSession
-    checkpoint_root(spark)
-    points = gate_points(nav, chunk_s).checkpoint()
+    checkpoint_root(points.sparkSession)
+    points = points.checkpoint()
     chunks = points.select("vessel_id", "_chunk").distinct()
-    first = chunks.groupBy("vessel_id").agg(F.min("_chunk").alias("_chunk"))
     entries = chunks.withColumn("entry_state", F.lit(EMPTY_STATE))
     if initial_state is not None:
-        seeded = first.join(initial_state.select("vessel_id", F.col("state").alias("entry_state")), "vessel_id")
-        entries = entries.join(seeded.select("vessel_id", "_chunk"), ["vessel_id", "_chunk"], "left_anti").unionByName(seeded)
+        first = chunks.groupBy("vessel_id").agg(F.min("_chunk").alias("_chunk"))
+        seeded = first.join(
+            initial_state.select("vessel_id", F.col("state").alias("entry_state")), "vessel_id"
+        )
+        entries = entries.join(seeded.select("vessel_id", "_chunk"), ["vessel_id", "_chunk"], "left_anti").unionByName(
+            seeded
+        )
     entries = entries.checkpoint()
     result = _run_gate(points, entries).checkpoint()
     for _ in range(max_rounds):
@@ -189,15 +193,30 @@ def clean_depth(
             .checkpoint()
         )
         entries = proposed
-    verdicts = points.join(result.select("vessel_id", "ts", "verdict"), ["vessel_id", "ts"]).select(
+    verdicts = result.select("vessel_id", "_chunk", "ts", "verdict")
+    chunk_exits = result.where(F.col("exit_state").isNotNull()).select("vessel_id", "_chunk", "exit_state")
+    return verdicts, chunk_exits
+
+
+def clean_depth(
+    nav: DataFrame,
+    initial_state: DataFrame | None = None,
+    chunk_s: int = 3600,
+    max_rounds: int = 10_000,
+) -> tuple[DataFrame, DataFrame]:
+    """Gate verdict for every stored second, and the exit state per vessel.
+
+    ``initial_state(vessel_id, state)`` continues a previous run; vessels
+    without one start empty.  Returns ``(verdicts, exit_states)`` where
+    verdicts has ``vessel_id, ts, rec_id, depth_m, lat, lng, verdict``.
+    """
+    points = gate_points(nav, chunk_s)
+    verdicts, chunk_exits = gate_chunks(points, initial_state, max_rounds)
+    joined = points.join(verdicts.select("vessel_id", "ts", "verdict"), ["vessel_id", "ts"]).select(
         "vessel_id", "ts", "rec_id", "depth_m", "lat", "lng", "verdict"
     )
-    exit_states = (
-        result.where(F.col("exit_state").isNotNull())
-        .groupBy("vessel_id")
-        .agg(F.max_by("exit_state", "_chunk").alias("state"))
-    )
-    return verdicts, exit_states
+    exit_states = chunk_exits.groupBy("vessel_id").agg(F.max_by("exit_state", "_chunk").alias("state"))
+    return joined, exit_states
 
 
 def kept_soundings(verdicts: DataFrame) -> DataFrame:

@@ -50,42 +50,56 @@ def latest_state(nav: DataFrame, override: DataFrame | None = None) -> DataFrame
     return best.select("vessel_id", *[F.col("_r").getField(c).alias(c) for c in cols])
 
 
-def position_as_of(requests: DataFrame, nav: DataFrame, at: str = "end_ts", fallback: bool = True) -> DataFrame:
-    """For each request, the vessel's newest positioned row at or before ``at``.
-
-    An as-of join: request probes are unioned into the vessel's rows in time
-    order (rows before probes at equal time, lowest ``rec_id`` last) and the
-    latest row is carried forward in day chunks.  Probes with a NULL time or
-    no earlier row fall back to ``latest_state`` (``fallback`` true) when
-    ``fallback`` is on.
+def position_as_of(
+    requests: DataFrame,
+    nav: DataFrame,
+    at: str = "end_ts",
+    fallback: bool = True,
+    keys: tuple[str, ...] = ("map_id",),
+) -> DataFrame:
+    """For each probe (request), the vessel's newest positioned row at or before ``at``.
+
+    An as-of join: probes are unioned into the vessel's rows in time order
+    (rows before probes at equal time, lowest ``rec_id`` last) and the latest
+    row is carried forward in day chunks.  Probes with a NULL time or no
+    earlier row fall back to ``latest_state`` (``fallback`` true) when
+    ``fallback`` is on.  ``keys`` identify a probe.
     """
+    keys = list(keys)
     cols = ["rec_id", "ts", "lat", "lng", "depth_m"]
+    key_types = {k: requests.schema[k].dataType for k in keys}
     rows = nav.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select(
         "vessel_id",
-        F.lit(None).cast("long").alias("map_id"),
+        *[F.lit(None).cast(key_types[k]).alias(k) for k in keys],
+        F.lit(False).alias("_probe"),
         F.col("ts").alias("_t"),
-        F.struct(F.unix_micros("ts"), F.lit(0), -F.col("rec_id")).alias("_o"),
+        F.struct(
+            F.unix_micros("ts").alias("t"), F.lit(0).alias("k"), (-F.col("rec_id")).alias("r")
+        ).alias("_o"),
         F.struct(*[F.col(c) for c in cols]).alias("_row"),
     )
     probes = requests.where(F.col(at).isNotNull()).select(
         "vessel_id",
-        "map_id",
+        *keys,
+        F.lit(True).alias("_probe"),
         F.col(at).alias("_t"),
-        F.struct(F.unix_micros(at), F.lit(1), F.lit(0).cast("long")).alias("_o"),
+        F.struct(
+            F.unix_micros(at).alias("t"), F.lit(1).alias("k"), F.lit(0).cast("long").alias("r")
+        ).alias("_o"),
         F.lit(None).cast(rows.schema["_row"].dataType).alias("_row"),
     )
     both = rows.unionByName(probes)
     carried = running_last(
         both, ["vessel_id"], "_o", ["_row"], chunk_of(F.unix_seconds("_t"), DAY_S)
     )
-    found = carried.where(F.col("map_id").isNotNull() & F.col("_row").isNotNull()).select(
-        "map_id", *[F.col("_row").getField(c).alias(c) for c in cols], F.lit(False).alias("fallback")
+    found = carried.where(F.col("_probe") & F.col("_row").isNotNull()).select(
+        *keys, *[F.col("_row").getField(c).alias(c) for c in cols], F.lit(False).alias("fallback")
     )
     if not fallback:
         return found
     latest = latest_state(nav).select("vessel_id", *cols)
-    missing = requests.select("map_id", "vessel_id").join(found.select("map_id"), "map_id", "left_anti")
-    fell = missing.join(latest, "vessel_id").select("map_id", *cols, F.lit(True).alias("fallback"))
+    missing = requests.select(*keys, "vessel_id").join(found.select(*keys), keys, "left_anti")
+    fell = missing.join(latest, "vessel_id").select(*keys, *cols, F.lit(True).alias("fallback"))
     return found.unionByName(fell)
 
 
@@ -127,12 +141,14 @@ def _tile(x: Column, tile_deg: float) -> Column:
     return F.floor(x.cast("double") / tile_deg).cast("long")
 
 
-def points_in_boxes(points: DataFrame, boxes: DataFrame, tile_deg: float = TILE_DEG) -> DataFrame:
+def points_in_boxes(
+    points: DataFrame, boxes: DataFrame, tile_deg: float = TILE_DEG, on: tuple[str, ...] = ()
+) -> DataFrame:
     """Range join: every (box, point) pair with the point inside the box, bounds inclusive.
 
     ``boxes`` carries ``map_id, south, north, west, east`` plus any payload;
     ``points`` carries ``lat, lng``.  Boxes explode to the tiles they cover;
-    the join itself is an equi-join on the tile.
+    the join itself is an equi-join on the tile (and on the ``on`` columns).
     """
     tiles = boxes.select(
         "*",
@@ -144,7 +160,7 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, tile_deg: float = TILE_
     tagged = points.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select(
         "*", _tile(F.col("lat"), tile_deg).alias("_ty"), _tile(F.col("lng"), tile_deg).alias("_tx")
     )
-    pairs = tiles.join(tagged, ["_ty", "_tx"])
+    pairs = tiles.join(tagged, ["_ty", "_tx", *on])
     lat = F.col("lat").cast("double")
     lng = F.col("lng").cast("double")
     inside = (lat >= F.col("south")) & (lat <= F.col("north")) & (lng >= F.col("west")) & (lng <= F.col("east"))

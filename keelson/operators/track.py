@@ -70,17 +70,8 @@ def _register_setters() -> dict[str, Column]:
     return {k: F.when(cond, F.struct(v.alias("v"))) for k, (cond, v) in sources.items()}
 
 
-def assemble_track(
-    sentences: DataFrame,
-    rollover_rule: str = "before_2009",
-    chunk_lines: int = DEFAULT_CHUNK_LINES,
-) -> DataFrame:
-    """One navigation row per valid ZDA of accepted sentences, registers as they stand.
-
-    Registers start NULL per ``(vessel_id, feed)``.  ``ts`` is the ZDA clock
-    after the rollover repair.  Rows repeating a ``(vessel_id, ts)`` keep the
-    lowest ``seq``.
-    """
+def _staged_registers(sentences: DataFrame, initial: DataFrame | None) -> DataFrame:
+    """Register setters per accepted line, plus carried-in registers as a first pseudo-line."""
     setters = _register_setters()
     staged = sentences.select(
         "vessel_id",
@@ -90,11 +81,38 @@ def assemble_track(
         kind_is("ZDA").alias("_zda"),
         *[c.alias(k) for k, c in setters.items()],
     )
+    if initial is not None:
+        carried_in = initial.select(
+            "vessel_id",
+            "feed",
+            F.lit(-(1 << 62)).cast("long").alias("seq"),
+            F.lit(None).cast("timestamp").alias("_clock"),
+            F.lit(False).alias("_zda"),
+            *[F.col(k) for k in setters],
+        )
+        staged = staged.unionByName(carried_in)
+    return staged
+
+
+def assemble_track(
+    sentences: DataFrame,
+    rollover_rule: str = "before_2009",
+    chunk_lines: int = DEFAULT_CHUNK_LINES,
+    initial: DataFrame | None = None,
+) -> DataFrame:
+    """One navigation row per valid ZDA of accepted sentences, registers as they stand.
+
+    Registers start NULL per ``(vessel_id, feed)``, or at the values in
+    ``initial`` (see ``register_state``) when continuing an earlier stretch.
+    ``ts`` is the ZDA clock after the rollover repair.  Rows repeating a
+    ``(vessel_id, ts)`` keep the lowest ``seq``.
+    """
+    staged = _staged_registers(sentences, initial)
     carried = running_last(
         staged,
         ["vessel_id", "feed"],
         "seq",
-        list(setters),
+        list(TRACK_MEASURES),
         chunk_of(F.col("seq"), chunk_lines),
     )
     rows = carried.where(F.col("_zda") & F.col("_clock").isNotNull()).select(
@@ -107,7 +125,18 @@ def assemble_track(
         ],
     )
     return first_per_key(rows, ["vessel_id", "ts"], "seq").select(
-        "vessel_id", "ts", *TRACK_MEASURES
+        "vessel_id", "ts", "seq", *TRACK_MEASURES
+    )
+
+
+def register_state(sentences: DataFrame, initial: DataFrame | None = None) -> DataFrame:
+    """Registers per ``(vessel_id, feed)`` after all ``sentences`` (one aggregation)."""
+    staged = _staged_registers(sentences, initial)
+    return staged.groupBy("vessel_id", "feed").agg(
+        *[
+            F.max_by(F.col(k), F.when(F.col(k).isNotNull(), F.col("seq"))).alias(k)
+            for k in TRACK_MEASURES
+        ]
     )
 
 

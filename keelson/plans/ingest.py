@@ -75,7 +75,7 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nav_track_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Navigation rows assembled from the nav and capture feeds (no writes)."""
     raw = raw_lines(spark, data_dir).where(F.col("feed").isin("nav", "capture"))
-    return assemble_track(S.accepted(raw))
+    return assemble_track(S.accepted(raw)).drop("seq")
 
 
 def heading_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
