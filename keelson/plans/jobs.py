@@ -19,6 +19,7 @@ from keelson.operators import maps as M
 from keelson.operators import sensors
 from keelson.operators import sentences as S
 from keelson.operators import soundings as SD
+from keelson.operators import surface as G
 from keelson.operators import wind as W
 from keelson.operators.track import TRACK_MEASURES, assemble_track
 from keelson.plans import mapping as P
@@ -251,3 +252,50 @@ def maintain_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     store.maintain_grid(late, path, "from-2024")
     store.maintain_grid(late, path, "from-2024")
     return store.read_grid(spark, path)
+
+
+# ---------------------------------------------------------------- contour maps
+
+def publish_contour_maps(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Parameter maps to image layers: classed raster, contour lines and projected overlays.
+
+    Writes ``out/raster``, ``out/contours`` and ``out/overlays``, one folder per
+    map each, and returns how many rows each map's layers hold.
+    """
+    req = P.requests(spark, data_dir)
+    pts = P.parameter_map(spark, data_dir)
+    checkpoint_root(spark)
+    pts = pts.checkpoint()
+    bins = M.bin_points(pts, 300, 200)
+    ext = M.map_extent(pts)
+    raster = G.interpolate_surface(
+        G.triangulate_survey(bins),
+        bins.groupBy("map_id").agg(
+            F.min("lng").alias("min_lng"), F.max("lng").alias("max_lng"),
+            F.min("lat").alias("min_lat"), F.max("lat").alias("max_lat"),
+        ),
+        300,
+        200,
+    ).checkpoint()
+    surface = raster.where(F.col("z").isNotNull())
+    classes = G.classify_surface(surface.select("map_id", "ix", "iy", "z"), req)
+    ranges = ext.join(req.select("map_id", "zmin", "zmax"), "map_id")
+    contours = G.contour_segments(raster, G.contour_levels(ranges, n=15))
+    overlays = G.project_layers(ext, req, pts, P.positions(spark, data_dir), table(spark, data_dir, "poi_marks"))
+    layers = {
+        "raster": surface.join(classes, ["map_id", "ix", "iy"]),
+        "contours": contours,
+        "overlays": overlays,
+    }
+    counts = None
+    for name, df in layers.items():
+        df.write.mode("overwrite").partitionBy("map_id").parquet(os.path.join(out, name))
+        c = spark.read.parquet(os.path.join(out, name)).groupBy("map_id").agg(F.count("*").alias("n_rows"))
+        c = c.withColumn("layer", F.lit(name))
+        counts = c if counts is None else counts.unionByName(c)
+    return counts.select("map_id", "layer", "n_rows")
+
+
+def contour_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every parameter map published as image layers; rows per map and layer."""
+    return publish_contour_maps(spark, data_dir, work_dir(spark, "contour-maps"))
