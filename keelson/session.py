@@ -29,6 +29,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
         .appName("keelson")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
     )
     for k, v in SESSION_CONF.items():
@@ -38,9 +39,22 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     return spark
 
 
+PACKAGE_PARENT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the session settings every job relies on (UTC clock above all)."""
+    """Apply the session settings every job relies on (UTC clock above all).
+
+    Python workers of a local session are started from the JVM's folder, which
+    need not hold this package; the package's parent folder is added to their
+    import path.  On a cluster the package ships with ``--py-files``.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        paths = [p for p in sc.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+        if PACKAGE_PARENT not in paths:
+            sc.environment["PYTHONPATH"] = os.pathsep.join([PACKAGE_PARENT, *paths])
     return spark
 
 

@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keelson.session import prepare
+
 TABLES = (
     "nmea_lines",
     "nav_track",
@@ -27,4 +29,5 @@ TABLES = (
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Lazy scan of one stored table ``name`` under ``data_dir``."""
+    prepare(spark)
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
