@@ -340,3 +340,69 @@ ARCHIVE_RAW_LINES = """
 SELECT seq, vessel_id, feed, recv_ts, line, CAST(timezone('UTC', recv_ts) AS DATE) AS day
 FROM nmea_lines
 """
+
+
+def _register(setter: str, value: str) -> str:
+    """The value of the latest sentence (so far, in seq order) that sets a register."""
+    return (
+        f"(last_value(CASE WHEN {setter} THEN struct_pack(v := {value}) END IGNORE NULLS) "
+        f"OVER (PARTITION BY vessel_id, feed ORDER BY seq "
+        f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)).v"
+    )
+
+
+_GLL = "sentence_id LIKE '%GLL'"
+_RMC = "sentence_id LIKE '%RMC'"
+_VTG = "sentence_id LIKE '%VTG'"
+_GGA = "sentence_id LIKE '%GGA'"
+
+NAV_LOG_TO_TRACK = f"""
+WITH {FRAMED},
+registers AS (
+    SELECT seq, vessel_id, feed, sentence_id,
+           CASE WHEN sentence_id LIKE '%ZDA' THEN {_CLOCK} END AS clock,
+           {_register(f"{_GLL} OR {_RMC}", f"CASE WHEN {_GLL} THEN {_degrees(_f(1), _f(2), 'S')} ELSE {_degrees(_f(3), _f(4), 'S')} END")} AS lat,
+           {_register(f"{_GLL} OR {_RMC}", f"CASE WHEN {_GLL} THEN {_degrees(_f(3), _f(4), 'W')} ELSE {_degrees(_f(5), _f(6), 'W')} END")} AS lng,
+           {_register("sentence_id LIKE '%DPT'", _num(_f(1)))} AS depth_m,
+           {_register("sentence_id LIKE '%MTW'", f"CASE WHEN coalesce(starts_with({_f(2)}, 'F'), false) THEN ({_num(_f(1))} - 32) * 5 / 9 ELSE {_num(_f(1))} END")} AS temp_c,
+           {_register(_GGA, _int(_f(6)))} AS fix_quality,
+           {_register(_GGA, _int(_f(7)))} AS n_sats,
+           {_register(_GGA, _num(_f(8)))} AS hdop,
+           {_register(_GGA, _num(_f(9)))} AS alt_m,
+           {_register(f"{_VTG} OR {_RMC}", f"CASE WHEN {_VTG} THEN {_num(_f(1))} ELSE {_num(_f(8))} END")} AS cog_true,
+           {_register(_VTG, _num(_f(3)))} AS cog_mag,
+           {_register(f"{_VTG} OR {_RMC}", f"CASE WHEN {_VTG} THEN {_num(_f(5))} ELSE {_num(_f(7))} END")} AS sog_kn,
+           {_register(_VTG, _num(_f(7)))} AS sog_kmh,
+           {_register(_RMC, f"CASE WHEN {_f(11)} = 'W' THEN -{_num(_f(10))} ELSE {_num(_f(10))} END")} AS mag_var
+    FROM accepted
+    WHERE feed IN ('nav', 'capture')
+),
+emitted AS (
+    SELECT *,
+           timezone('UTC', CASE WHEN year(clock) < 2009 THEN clock + INTERVAL 7168 DAY ELSE clock END) AS ts
+    FROM registers
+    WHERE sentence_id LIKE '%ZDA' AND clock IS NOT NULL
+)
+SELECT vessel_id, ts, lat, lng, depth_m, temp_c, fix_quality, n_sats, hdop, alt_m,
+       cog_true, cog_mag, sog_kn, sog_kmh, mag_var
+FROM emitted
+QUALIFY row_number() OVER (PARTITION BY vessel_id, ts ORDER BY seq) = 1
+"""
+
+STREAM_SENSOR_MEANS = f"""
+SELECT vessel_id, 'heading' AS kind, ts, n, heading_deg AS value_deg, CAST(NULL AS DOUBLE) AS speed_kn
+FROM ({HEADING_LOG_TO_SECONDS})
+UNION ALL
+SELECT vessel_id, 'wind', ts, n, angle_deg, speed_kn
+FROM ({WIND_LOG_TO_SECONDS})
+"""
+
+TAIL_SENTENCES = """
+WITH cursor AS (
+    SELECT seq FROM (
+        SELECT seq, row_number() OVER (ORDER BY seq) AS r, count(*) OVER () AS n FROM nmea_lines
+    ) WHERE r = (n + 1) // 2
+)
+SELECT seq, vessel_id, feed, recv_ts, line FROM nmea_lines
+WHERE seq > (SELECT seq FROM cursor)
+"""
