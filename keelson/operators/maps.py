@@ -284,13 +284,18 @@ def even_sample(df: DataFrame, keys: list[str], k: int, chunk_s: int = DAY_S) ->
 
 
 def decimate_to_budget(
-    in_box: DataFrame, budget: int = BUDGET, target: int = BUDGET_TARGET, max_doublings: int = 62
+    in_box: DataFrame,
+    maps: DataFrame | None = None,
+    budget: int = BUDGET,
+    target: int = BUDGET_TARGET,
+    max_doublings: int = 62,
 ) -> DataFrame:
     """Per map, the id stride that brings its soundings under ``budget``.
 
     Strides floor(N/target) * 2^j are tried in order while they do not exceed
     N; chart rows always survive.  One aggregation gives N per map, and one
-    more counts the survivors of every candidate stride at once.
+    more counts the survivors of every candidate stride at once.  Maps listed
+    in ``maps`` (``map_id``) without any sounding get stride 1 and N = 0.
     """
     sizes = in_box.groupBy("map_id").agg(F.count("*").alias("n_in"))
     staged = in_box.join(sizes, "map_id").withColumn(
@@ -315,13 +320,22 @@ def decimate_to_budget(
         F.col("n_in") < budget,
         F.struct(F.lit(1).cast("long").alias("skip"), F.col("n_in").alias("kept")),
     ).otherwise(F.coalesce(F.get(good, 0), F.get(cand, F.size(cand) - 1)))
-    return agg.select(
+    out = agg.select(
         "map_id",
         "n_in",
         pick.getField("skip").alias("skip"),
         pick.getField("kept").cast("long").alias("n_kept"),
         (pick.getField("kept") < budget).alias("met"),
     )
+    if maps is None:
+        return out
+    return maps.select("map_id").distinct().join(out, "map_id", "left").select(
+        "map_id",
+        F.coalesce("n_in", F.lit(0)).cast("long").alias("n_in"),
+        F.coalesce("skip", F.lit(1)).cast("long").alias("skip"),
+        F.coalesce("n_kept", F.lit(0)).cast("long").alias("n_kept"),
+        F.coalesce("met", F.lit(True)).alias("met"),
+    )
 
 
 def map_extent(points: DataFrame) -> DataFrame:

@@ -96,7 +96,7 @@ def filter_region_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def decimate_to_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     b = boxes(spark, data_dir).select("map_id", "south", "north", "west", "east")
     inside = M.points_in_boxes(merged(spark, data_dir).select("source", "sounding_id", "lat", "lng"), b)
-    return M.decimate_to_budget(inside)
+    return M.decimate_to_budget(inside, maps=b)
 
 
 def depth_map_grid(req: DataFrame, box: DataFrame, soundings: DataFrame) -> DataFrame:
