@@ -226,3 +226,38 @@ def test_degrees_minutes_seconds_round_trip(spark):
     assert out[3]["lat_back"] == pytest.approx(-12.5) and out[3]["lng_back"] == pytest.approx(180.0)
     for r in out.values():
         assert abs(r["lat_back"] - float(df.where(F.col("poi_id") == r["poi_id"]).first()["lat"])) < 0.01 / 3600 + 1e-12
+
+
+def _hull_area(pts: np.ndarray) -> float:
+    pts = sorted(map(tuple, pts))
+
+    def half(seq):
+        out = []
+        for q in seq:
+            while len(out) >= 2 and (out[-1][0] - out[-2][0]) * (q[1] - out[-2][1]) - (out[-1][1] - out[-2][1]) * (q[0] - out[-2][0]) <= 0:
+                out.pop()
+            out.append(q)
+        return out
+
+    hull = half(pts)[:-1] + half(pts[::-1])[:-1]
+    return abs(sum(a[0] * b[1] - b[0] * a[1] for a, b in zip(hull, hull[1:] + hull[:1]))) / 2
+
+
+@pytest.mark.parametrize("kind", ["random", "lattice"])
+def test_delaunay_is_empty_circle_and_covers_hull(kind):
+    rng = np.random.default_rng(3)
+    if kind == "random":
+        pts = rng.random((400, 2))
+    else:
+        pts = np.array([(i, j) for i in range(30) for j in range(20) if rng.random() < 0.6], float) * [1e-3, 5e-4]
+    tri = G.delaunay(pts)
+    area = 0.0
+    for a, b, c in tri:
+        (ax, ay), (bx, by), (cx, cy) = pts[a], pts[b], pts[c]
+        d = 2 * (ax * (by - cy) + bx * (cy - ay) + cx * (ay - by))
+        ux = ((ax * ax + ay * ay) * (by - cy) + (bx * bx + by * by) * (cy - ay) + (cx * cx + cy * cy) * (ay - by)) / d
+        uy = ((ax * ax + ay * ay) * (cx - bx) + (bx * bx + by * by) * (ax - cx) + (cx * cx + cy * cy) * (bx - ax)) / d
+        r2 = (ax - ux) ** 2 + (ay - uy) ** 2
+        assert not ((((pts[:, 0] - ux) ** 2 + (pts[:, 1] - uy) ** 2) < r2 * (1 - 1e-9)).any())
+        area += abs((bx - ax) * (cy - ay) - (by - ay) * (cx - ax)) / 2
+    assert area == pytest.approx(_hull_area(pts), rel=1e-9)
