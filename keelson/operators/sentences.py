@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.functions.text import plain_double, plain_int, strip_ws
+from keelson.functions.text import plain_double, plain_int, strip_ws, xor_of_chars
 
 # Sentence kinds whose lines carry no checksum (the anemometer's wind sentences).
 NO_CHECKSUM_KINDS = ("MWV",)
@@ -34,9 +34,11 @@ def kind_is(*suffixes: str) -> Column:
     return cond
 
 
-def frame_sentences(raw: DataFrame) -> DataFrame:
+def frame_sentences(raw: DataFrame, keep_line: bool = False) -> DataFrame:
     """Accept or reject every raw line; split accepted ones into id and fields.
 
+    With ``keep_line`` the raw ``line`` stays in the output (for quarantine).
+
     Checks in order, the first failure naming ``reject_reason``: ``empty``,
     ``short`` (length <= 6), ``no_dollar``; then, for kinds that carry one,
     ``no_checksum`` ('*' not third from last) and ``bad_checksum`` (the hex pair
@@ -54,9 +56,7 @@ def frame_sentences(raw: DataFrame) -> DataFrame:
     )
     pair = F.substring(F.col("_l"), -2, 2)
     given = F.when(pair.rlike(r"^[0-9A-Fa-f]{2}$"), F.conv(pair, 16, 10).cast("int"))
-    xor = F.expr(
-        "aggregate(transform(split(_body, ''), c -> ascii(c)), 0, (acc, x) -> acc ^ x)"
-    )
+    xor = xor_of_chars(F.col("_body"))
     reason = (
         F.when(n == 0, "empty")
         .when(n <= 6, "short")
@@ -74,7 +74,7 @@ def frame_sentences(raw: DataFrame) -> DataFrame:
     parts = F.split(F.col("_body"), ",")
     ok = F.col("reject_reason").isNull()
     return framed.select(
-        *[c for c in raw.columns if c != "line"],
+        *[c for c in raw.columns if keep_line or c != "line"],
         F.when(ok, F.get(parts, 0)).alias("sentence_id"),
         F.when(ok, F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))).alias(
             "fields"
@@ -89,16 +89,11 @@ def accepted(raw: DataFrame) -> DataFrame:
 
 
 def rejected(raw: DataFrame) -> DataFrame:
-    """Rejected lines with their reason, for a quarantine table."""
+    """Rejected lines with their reason, for a quarantine table (one narrow pass)."""
     return (
-        raw.withColumn("_l", strip_ws(F.col("line")))
-        .join(
-            frame_sentences(raw).where(F.col("reject_reason").isNotNull()).select(
-                "seq", "reject_reason"
-            ),
-            "seq",
-        )
-        .drop("_l")
+        frame_sentences(raw, keep_line=True)
+        .where(F.col("reject_reason").isNotNull())
+        .drop("sentence_id", "fields")
     )
 
 

@@ -54,7 +54,12 @@ def append_new(incoming: DataFrame, target: str, keys: list[str], order: str) ->
     again with the same input appends nothing.
     """
     spark = incoming.sparkSession
-    staged = incoming.withColumn("day", F.to_date("ts"))
+    # The incoming rows are computed once, into a staging folder; the day list,
+    # the anti-join and the append all read that copy.
+    stamp = uuid.uuid4().hex[:8]
+    in_dir = f"{target.rstrip('/')}_incoming_{stamp}"
+    incoming.withColumn("day", F.to_date("ts")).write.mode("overwrite").parquet(in_dir)
+    staged = spark.read.parquet(in_dir)
     if _exists(spark, target):
         days = [r[0] for r in staged.select("day").distinct().collect()]
         existing = spark.read.parquet(target).where(F.col("day").isin(days))
@@ -62,13 +67,14 @@ def append_new(incoming: DataFrame, target: str, keys: list[str], order: str) ->
     else:
         fresh = new_keys_only(staged, staged.limit(0), keys, order)
     fresh = fresh.select(*staged.columns)
-    stage_dir = f"{target.rstrip('/')}_staging_{uuid.uuid4().hex[:8]}"
+    stage_dir = f"{target.rstrip('/')}_staging_{stamp}"
     fresh.write.mode("overwrite").parquet(stage_dir)
     staged_rows = spark.read.parquet(stage_dir)
     n = staged_rows.count()
     if n:
         staged_rows.write.mode("append").partitionBy("day").parquet(target)
     _remove_staging(spark, stage_dir)
+    _remove_staging(spark, in_dir)
     return n
 
 

@@ -57,6 +57,11 @@ def test_framing_reasons(spark):
     assert out[6]["sentence_id"] == "GPHDT" and list(out[6]["fields"]) == ["123.4", "T"]
     assert list(out[8]["fields"]) == ["10.0", "R", "5.0", "N", "A"]
     assert out[2]["fields"] is None and out[2]["sentence_id"] is None
+    quarantined = S.rejected(raw_lines(spark, lines))
+    assert quarantined.columns == ["seq", "vessel_id", "feed", "recv_ts", "line", "reject_reason"]
+    assert {r["seq"]: r["line"] for r in quarantined.collect()} == {
+        i + 1: lines[i] for i in range(len(lines)) if out[i + 1]["reject_reason"] is not None
+    }
 
 
 def test_positions_temperature_and_clock(spark):
