@@ -292,6 +292,109 @@ def despike_arrays(t: np.ndarray, d: np.ndarray, k: float = 2.0, floor: float =
     return idx
 
 
+def _despike_round(points: DataFrame, k: float, floor: float, chunk_s: int) -> DataFrame:
+    """One removal round over every segment: the points each segment drops.
+
+    Curvature needs each point's next two points in the segment, found with
+    chunked lookups; the segment's curvature mean, sample deviation and mean
+    depth come from one aggregation.  Each flagged point i marks whichever of
+    i, i+1, i+2 lies farthest from the mean depth (the earliest on a tie).
+    Returns ``vessel_id, segment_no, _us`` (time in microseconds) of the marked points.
+    """
+    seg = ["vessel_id", "segment_no"]
+    chunk = chunk_of(F.col("_us"), chunk_s * 1_000_000)
+    one = next_row(points, seg, "_us", ["_us", "_d"], chunk, "n1")
+    two = next_row(one, seg, "_us", ["n1_us", "n1_d"], chunk, "n2")
+    u0, u1, u2 = F.col("_us"), F.col("n1_us"), F.col("n2n1_us")
+    t0, t1, t2 = (u.cast("double") / 1e6 for u in (u0, u1, u2))
+    d0, d1, d2 = F.col("_d"), F.col("n1_d"), F.col("n2n1_d")
+    s0 = (d1 - d0) / (t1 - t0)
+    s1 = (d2 - d1) / (t2 - t1)
+    curved = two.withColumn("_c", (s1 - s0) / ((t2 - t0) / 2.0))
+    stats = curved.groupBy(*seg).agg(
+        F.count("*").alias("_n"),
+        F.avg("_d").alias("_centre"),
+        F.avg("_c").alias("_mc"),
+        F.stddev_samp("_c").alias("_sc"),
+    )
+    judged = curved.join(stats.where(F.col("_n") > 4), seg)
+    flagged = judged.where(
+        F.col("_c").isNotNull()
+        & (F.abs(F.col("_c") - F.col("_mc")) > F.greatest(F.lit(k) * F.col("_sc"), F.lit(floor)))
+    )
+    # Farthest from the mean depth first, then the earliest time.
+    trio = F.array(
+        *[
+            F.struct(F.abs(d - F.col("_centre")).alias("dev"), (-u).alias("neg_us"), u.alias("us"))
+            for u, d in ((u0, d0), (u1, d1), (u2, d2))
+        ]
+    )
+    return flagged.select(*seg, F.array_max(trio).getField("us").alias("_us")).distinct()
+
+
+# Longest segment despiked inside one task; longer ones run as distributed rounds.
+SEGMENT_ROWS_IN_ONE_TASK = 200_000
+
+
+def _despike_distributed(segments: DataFrame, k: float, floor: float, chunk_s: int, max_rounds: int) -> DataFrame:
+    """Removal rounds as DataFrame jobs; settled segments leave the loop."""
+    checkpoint_root(segments.sparkSession)
+    seg = ["vessel_id", "segment_no"]
+    active = segments.select(
+        *seg, "ts", "depth_m",
+        F.unix_micros("ts").alias("_us"),
+        F.col("depth_m").cast("double").alias("_d"),
+    ).checkpoint()
+    settled = None
+    for _ in range(max_rounds):
+        marked = _despike_round(active.select(*seg, "_us", "_d"), k, floor, chunk_s).checkpoint()
+        if marked.isEmpty():
+            break
+        moving = marked.select(*seg).distinct()
+        done = active.join(moving, seg, "left_anti")
+        settled = done if settled is None else settled.unionByName(done)
+        active = (
+            active.join(moving, seg, "left_semi")
+            .join(marked, [*seg, "_us"], "left_anti")
+            .checkpoint()
+        )
+    kept = active if settled is None else settled.unionByName(active)
+    return kept.select("vessel_id", "ts", "segment_no", "depth_m")
+
+
+def despike(
+    segments: DataFrame,
+    k: float = 2.0,
+    floor: float = 20.0,
+    chunk_s: int = 86400,
+    max_rounds: int = 10_000,
+    max_task_rows: int = SEGMENT_ROWS_IN_ONE_TASK,
+) -> DataFrame:
+    """Points left after repeated curvature outlier removal within each segment.
+
+    While a segment has more than 4 points: curvature c from its current
+    points; flag i where |c_i - mean c| > max(k sd(c), floor), sd the sample
+    deviation; of points i..i+2 remove the one farthest from the mean depth
+    (earliest on a tie), all flagged at once; stop when nothing is flagged.
+    Segments of at most ``max_task_rows`` points run whole in one pandas
+    group; longer ones run as distributed rounds (chunked neighbour lookups
+    and partial aggregation), so no task ever holds an unbounded segment.
+    """
+    seg = ["vessel_id", "segment_no"]
+    sizes = segments.groupBy(*seg).agg(F.count("*").alias("_n"))
+    tagged = segments.join(sizes, seg)
+    small = tagged.where(F.col("_n") <= max_task_rows).select(
+        "vessel_id", "ts", "segment_no", F.col("depth_m").cast("double").alias("_d")
+    )
+    in_task = small.groupBy(*seg).applyInPandas(_despike_group, _SEG_OUT).select(
+        "vessel_id", "ts", "segment_no", F.col("_d").cast("decimal(6,2)").alias("depth_m")
+    )
+    if sizes.where(F.col("_n") > max_task_rows).isEmpty():
+        return in_task
+    large = tagged.where(F.col("_n") > max_task_rows).drop("_n")
+    return in_task.unionByName(_despike_distributed(large, k, floor, chunk_s, max_rounds))
+
+
 _SEG_OUT = T.StructType(
     [
         T.StructField("vessel_id", T.LongType()),
@@ -309,17 +412,6 @@ def _despike_group(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf.iloc[keep][["vessel_id", "ts", "segment_no", "_d"]]
 
 
-def despike(segments: DataFrame) -> DataFrame:
-    """Points left after repeated curvature outlier removal within each segment."""
-    staged = segments.select(
-        "vessel_id", "ts", "segment_no", F.col("depth_m").cast("double").alias("_d")
-    )
-    out = staged.groupBy("vessel_id", "segment_no").applyInPandas(_despike_group, _SEG_OUT)
-    return out.select(
-        "vessel_id", "ts", "segment_no", F.col("_d").cast("decimal(6,2)").alias("depth_m")
-    )
-
-
 def thin_arrays(d: np.ndarray, min_step: float = 0.4) -> np.ndarray:
     """Indices kept after repeatedly deleting the middle interior point of flat runs.
 
@@ -356,12 +448,19 @@ def _thin_group(pdf: pd.DataFrame, min_step: float) -> pd.DataFrame:
     return pdf.iloc[keep][["vessel_id", "ts", "segment_no", "_d"]]
 
 
-def thin_flat_runs(segments: DataFrame, min_step: float = 0.4) -> DataFrame:
-    """Points left after thinning runs of near-equal depth steps within each segment."""
+def thin_flat_runs(segments: DataFrame, min_step: float = 0.4, chunk_s: int = 3600) -> DataFrame:
+    """Points left after thinning runs of near-equal depth steps.
+
+    Thinning can take as many passes as a run is long, so it runs in pandas
+    per segment and ``chunk_s`` slice of time: a group never holds more than
+    one slice of one vessel, and a run crossing a slice edge keeps the edge
+    points.
+    """
     staged = segments.select(
-        "vessel_id", "ts", "segment_no", F.col("depth_m").cast("double").alias("_d")
+        "vessel_id", "ts", "segment_no", F.col("depth_m").cast("double").alias("_d"),
+        chunk_of(F.unix_seconds("ts"), chunk_s).alias("_chunk"),
     )
-    out = staged.groupBy("vessel_id", "segment_no").applyInPandas(
+    out = staged.groupBy("vessel_id", "segment_no", "_chunk").applyInPandas(
         lambda p: _thin_group(p, min_step), _SEG_OUT
     )
     return out.select(

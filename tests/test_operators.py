@@ -137,22 +137,40 @@ def _despike_by_rule(t_s, d):
     return [p[0] for p in pts]
 
 
-def test_despike_single_spike():
-    d = np.full(21, 10.0)
-    d[10] = 50.0
-    keep = D.despike_arrays(np.arange(21.0), d)
-    assert list(keep) == [i for i in range(21) if i != 10]
+def _segment_frame(spark, series):
+    rows = [(v, seg, t(s), float(d)) for v, seg, ts_, ds in series for s, d in zip(ts_, ds)]
+    df = spark.createDataFrame(rows, "vessel_id BIGINT, segment_no BIGINT, ts TIMESTAMP, depth_m DOUBLE")
+    return df.withColumn("depth_m", F.col("depth_m").cast("decimal(6,2)"))
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_despike_matches_rule(seed):
-    rng = np.random.default_rng(seed)
-    n = 200
-    t_s = np.cumsum(rng.integers(1, 4, n)).astype(float)
-    d = 20 + np.cumsum(rng.normal(0, 0.2, n))
-    d[rng.integers(0, n, 6)] += rng.uniform(25, 60, 6)
-    keep = D.despike_arrays(t_s, d)
-    assert [t_s[i] for i in keep] == _despike_by_rule(list(t_s), list(d))
+def test_despike_single_spike(spark):
+    d = [10.0] * 21
+    d[10] = 50.0
+    frame = _segment_frame(spark, [(1, 1, list(range(21)), d)])
+    for bound in (1, 1000):
+        out = D.despike(frame, max_task_rows=bound).collect()
+        assert sorted(r["ts"] for r in out) == [t(s).replace(tzinfo=None) for s in range(21) if s != 10]
+
+
+def test_despike_matches_rule(spark):
+    rng = np.random.default_rng(5)
+    series = []
+    for seg in range(1, 4):
+        n = 150
+        ts_ = np.cumsum(rng.integers(1, 4, n)).tolist()
+        d = np.round(20 + np.cumsum(rng.normal(0, 0.2, n)), 2)
+        d[rng.integers(0, n, 6)] += np.round(rng.uniform(25, 60, 6), 2)
+        series.append((7, seg, ts_, d.tolist()))
+    series.append((8, 1, [0, 1, 2, 3], [5.0, 50.0, 5.0, 5.0]))
+    # Chunks of 60 s make the next-point lookups cross chunk edges; a bound of
+    # 100 rows sends the long segments through the distributed rounds.
+    out = D.despike(_segment_frame(spark, series), chunk_s=60, max_task_rows=100).collect()
+    got = {(r["vessel_id"], r["segment_no"]): set() for r in out}
+    for r in out:
+        got[(r["vessel_id"], r["segment_no"])].add(r["ts"])
+    for v, seg, ts_, d in series:
+        want = _despike_by_rule([float(x) for x in ts_], d)
+        assert sorted(got[(v, seg)]) == [t(s).replace(tzinfo=None) for s in want]
 
 
 def test_thinning_leaves_no_interior_flat_points():
@@ -266,3 +284,17 @@ def test_delaunay_is_empty_circle_and_covers_hull(kind):
         assert not ((((pts[:, 0] - ux) ** 2 + (pts[:, 1] - uy) ** 2) < r2 * (1 - 1e-9)).any())
         area += abs((bx - ax) * (cy - ay) - (by - ay) * (cx - ax)) / 2
     assert area == pytest.approx(_hull_area(pts), rel=1e-9)
+
+
+def test_despike_on_stored_track_matches_rule(spark, small_dir):
+    from keelson.plans import track
+
+    segs = track.segments(spark, small_dir).toPandas()
+    got = track.despike(spark, small_dir).toPandas()
+    kept = set(zip(got.vessel_id, got.ts))
+    want = set()
+    for (v, _), g in segs.sort_values("ts").groupby(["vessel_id", "segment_no"]):
+        secs = [x.value / 1e9 for x in g.ts]
+        keep = set(_despike_by_rule(secs, [float(x) for x in g.depth_m]))
+        want |= {(v, ts) for ts, s in zip(g.ts, secs) if s in keep}
+    assert kept == want
