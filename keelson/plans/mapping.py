@@ -13,7 +13,7 @@ from keelson.operators import maps as M
 from keelson.operators import soundings as SD
 from keelson.operators import surface as G
 from keelson.operators.track import track_seconds
-from keelson.session import prepare
+from keelson.session import checkpoint_root, prepare
 from keelson.sources.tables import table
 
 SELECT_AS_OF = dt.datetime(2024, 6, 30, 23, 59, 59)
@@ -176,29 +176,39 @@ def parameter_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return parameter_points(requests(spark, data_dir), boxes(spark, data_dir), nav(spark, data_dir))
 
 
+def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parameter-map points written once to the checkpoint folder.
+
+    The layers read them several times (extent, bins, projection); the write
+    keeps each job from re-evaluating the whole request pipeline per read.
+    """
+    checkpoint_root(spark)
+    return parameter_map(spark, data_dir).checkpoint()
+
+
 def map_extent(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.map_extent(parameter_map(spark, data_dir))
+    return M.map_extent(map_points(spark, data_dir))
 
 
 def bin_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.bin_points(parameter_map(spark, data_dir), 300, 200)
+    return M.bin_points(map_points(spark, data_dir), 300, 200)
 
 
 def contour_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    ext = M.map_extent(parameter_map(spark, data_dir))
+    ext = M.map_extent(map_points(spark, data_dir))
     req = requests(spark, data_dir)
     ranges = ext.join(req.select("map_id", "zmin", "zmax"), "map_id")
     return G.contour_levels(ranges, n=15)
 
 
 def classify_surface(spark: SparkSession, data_dir: str) -> DataFrame:
-    bins = M.bin_points(parameter_map(spark, data_dir), 300, 200)
+    bins = M.bin_points(map_points(spark, data_dir), 300, 200)
     raster = bins.select("map_id", "ix", "iy", F.col("mean_value").alias("z"))
     return G.classify_surface(raster, requests(spark, data_dir))
 
 
 def project_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    pts = parameter_map(spark, data_dir)
+    pts = map_points(spark, data_dir)
     ext = M.map_extent(pts)
     return G.project_layers(
         ext,
@@ -272,7 +282,7 @@ def survey_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def binned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.bin_points(parameter_map(spark, data_dir), 300, 200)
+    return M.bin_points(map_points(spark, data_dir), 300, 200)
 
 
 def triangulate_survey(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,7 +296,8 @@ def surface(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("lng").alias("min_lng"), F.max("lng").alias("max_lng"),
         F.min("lat").alias("min_lat"), F.max("lat").alias("max_lat"),
     )
-    return G.interpolate_surface(G.triangulate_survey(bins), ext, 300, 200)
+    checkpoint_root(spark)
+    return G.interpolate_surface(G.triangulate_survey(bins), ext, 300, 200).checkpoint()
 
 
 def interpolate_surface(spark: SparkSession, data_dir: str) -> DataFrame:
