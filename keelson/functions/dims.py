@@ -1,0 +1,20 @@
+"""Broadcast hints that are backed by a measured size.
+
+A dimension table (sonde layouts, channel names, marks) is broadcast only
+after a bounded count shows it is small; beyond the bound the join is left
+to the planner, which shuffles both sides.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a dimension table is shipped whole to every task.
+BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` hinted for broadcast when it holds at most ``max_rows`` rows, else unchanged."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
