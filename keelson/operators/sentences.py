@@ -34,17 +34,14 @@ def kind_is(*suffixes: str) -> Column:
     return cond
 
 
-def frame_sentences(raw: DataFrame, keep_line: bool = False) -> DataFrame:
-    """Accept or reject every raw line; split accepted ones into id and fields.
+def _checked(raw: DataFrame) -> tuple[DataFrame, Column]:
+    """Raw lines with the trimmed text and body, and the first failed check.
 
-    With ``keep_line`` the raw ``line`` stays in the output (for quarantine).
-
-    Checks in order, the first failure naming ``reject_reason``: ``empty``,
+    Checks in order, the first failure naming the reason: ``empty``,
     ``short`` (length <= 6), ``no_dollar``; then, for kinds that carry one,
     ``no_checksum`` ('*' not third from last) and ``bad_checksum`` (the hex pair
     differs from the XOR of the characters between '$' and '*').
     """
-    line = strip_ws(F.col("line"))
     n = F.length(F.col("_l"))
     raw_id = F.regexp_extract(F.col("_l"), r"^\$([^,]*)", 1)
     no_sum = F.lit(False)
@@ -56,36 +53,59 @@ def frame_sentences(raw: DataFrame, keep_line: bool = False) -> DataFrame:
     )
     pair = F.substring(F.col("_l"), -2, 2)
     given = F.when(pair.rlike(r"^[0-9A-Fa-f]{2}$"), F.conv(pair, 16, 10).cast("int"))
-    xor = xor_of_chars(F.col("_body"))
     reason = (
         F.when(n == 0, "empty")
         .when(n <= 6, "short")
         .when(F.substring(F.col("_l"), 1, 1) != "$", "no_dollar")
         .when(F.col("_nosum"), F.lit(None))
         .when(~star_ok, "no_checksum")
-        .when(given.isNull() | (given != xor), "bad_checksum")
+        .when(given.isNull() | (given != xor_of_chars(F.col("_body"))), "bad_checksum")
     )
-    framed = (
-        raw.withColumn("_l", line)
+    staged = (
+        raw.withColumn("_l", strip_ws(F.col("line")))
         .withColumn("_nosum", no_sum)
         .withColumn("_body", body)
-        .withColumn("reject_reason", reason)
     )
+    return staged, reason
+
+
+def _id_and_fields(ok: Column | None = None) -> list[Column]:
     parts = F.split(F.col("_body"), ",")
-    ok = F.col("reject_reason").isNull()
+    sentence_id = F.get(parts, 0)
+    fields = F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))
+    if ok is not None:
+        sentence_id, fields = F.when(ok, sentence_id), F.when(ok, fields)
+    return [sentence_id.alias("sentence_id"), fields.alias("fields")]
+
+
+def frame_sentences(raw: DataFrame, keep_line: bool = False) -> DataFrame:
+    """Accept or reject every raw line; split accepted ones into id and fields.
+
+    ``reject_reason`` names the first failed check (see ``_checked``); accepted
+    lines have it NULL.  With ``keep_line`` the raw ``line`` stays in the
+    output (for quarantine).
+    """
+    staged, reason = _checked(raw)
+    framed = staged.withColumn("reject_reason", reason)
     return framed.select(
         *[c for c in raw.columns if keep_line or c != "line"],
-        F.when(ok, F.get(parts, 0)).alias("sentence_id"),
-        F.when(ok, F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))).alias(
-            "fields"
-        ),
+        *_id_and_fields(F.col("reject_reason").isNull()),
         "reject_reason",
     )
 
 
 def accepted(raw: DataFrame) -> DataFrame:
-    """Framed lines that passed every check."""
-    return frame_sentences(raw).where(F.col("reject_reason").isNull())
+    """Framed lines that passed every check.
+
+    The checks sit in the filter alone, so the checksum is computed once per
+    line even after the optimizer pushes the filter below the projection.
+    """
+    staged, reason = _checked(raw)
+    return staged.where(reason.isNull()).select(
+        *[c for c in raw.columns if c != "line"],
+        *_id_and_fields(),
+        F.lit(None).cast("string").alias("reject_reason"),
+    )
 
 
 def rejected(raw: DataFrame) -> DataFrame:
