@@ -280,7 +280,7 @@ def publish_contour_maps(spark: SparkSession, data_dir: str, out: str) -> DataFr
     surface = raster.where(F.col("z").isNotNull())
     classes = G.classify_surface(surface.select("map_id", "ix", "iy", "z"), req)
     ranges = ext.join(req.select("map_id", "zmin", "zmax"), "map_id")
-    contours = G.contour_segments(raster, G.contour_levels(ranges, n=15))
+    contours = G.contour_segments(raster, G.level_steps(ranges, n=15))
     overlays = G.project_layers(ext, req, pts, P.positions(spark, data_dir), table(spark, data_dir, "poi_marks"))
     layers = {
         "raster": surface.join(classes, ["map_id", "ix", "iy"]),

@@ -313,4 +313,4 @@ def contour_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     ranges = raster.groupBy("map_id").agg(F.min("z").alias("min_value"), F.max("z").alias("max_value")).join(
         requests(spark, data_dir).select("map_id", "zmin", "zmax"), "map_id"
     )
-    return G.contour_segments(raster, G.contour_levels(ranges, n=15))
+    return G.contour_segments(raster, G.level_steps(ranges, n=15))
