@@ -298,3 +298,30 @@ def test_despike_on_stored_track_matches_rule(spark, small_dir):
         keep = set(_despike_by_rule(secs, [float(x) for x in g.depth_m]))
         want |= {(v, ts) for ts, s in zip(g.ts, secs) if s in keep}
     assert kept == want
+
+
+def test_plane_survives_mesh_raster_and_contours(spark):
+    def plane(x, y):
+        return 2.0 * x + 3.0 * y + 1.0
+
+    rows = []
+    for i in range(6):
+        for j in range(5):
+            if (i, j) == (5, 4):
+                continue  # a missing corner makes part of the raster fall outside the hull
+            x, y = i * 0.2, j * 0.25
+            rows.append((1, i, j, x, y, plane(x, y)))
+    bins = spark.createDataFrame(rows, "map_id BIGINT, ix INT, iy INT, lng DOUBLE, lat DOUBLE, mean_value DOUBLE")
+    extent = spark.createDataFrame([(1, 0.0, 1.0, 0.0, 1.0)], "map_id BIGINT, min_lng DOUBLE, max_lng DOUBLE, min_lat DOUBLE, max_lat DOUBLE")
+    raster = G.interpolate_surface(G.triangulate_survey(bins), extent, 11, 9)
+    nodes = raster.collect()
+    assert len(nodes) == 11 * 9
+    inside = [r for r in nodes if r["z"] is not None]
+    assert all(r["z"] == pytest.approx(plane(r["lng"], r["lat"]), abs=1e-9) for r in inside)
+    assert any(r["z"] is None for r in nodes if r["lng"] > 0.9 and r["lat"] > 0.9)
+    ranges = spark.createDataFrame([(1, 1.0, 6.0, None, None)], "map_id BIGINT, min_value DOUBLE, max_value DOUBLE, zmin DOUBLE, zmax DOUBLE")
+    segs = G.contour_segments(raster, G.level_steps(ranges)).collect()
+    assert segs
+    for s in segs:
+        assert plane(s["x1"], s["y1"]) == pytest.approx(s["level"], abs=1e-9)
+        assert plane(s["x2"], s["y2"]) == pytest.approx(s["level"], abs=1e-9)
