@@ -129,3 +129,42 @@ def test_project_layers_cover_every_layer(spark, small_dir, points):
         track = mine[mine.layer == "track"]
         xs = track.x.dropna()
         assert ((xs >= -1e-9) & (xs <= 1200 + 1e-9)).all()
+
+
+def test_attach_sonde_takes_latest_fresh_record(spark, small_dir):
+    from keelson.plans import track
+
+    got = track.attach_sonde(spark, small_dir).toPandas().set_index("rec_id")
+    nav = duckdb_over(small_dir).sql(
+        "SELECT rec_id, vessel_id, ts, layout_id, sonde IS NOT NULL AS has FROM nav_track"
+    ).df()
+    nav["ts"] = nav.ts.dt.tz_convert("UTC").dt.tz_localize(None)
+    nav = nav.sort_values(["vessel_id", "ts", "rec_id"])
+    for _, g in nav.groupby("vessel_id"):
+        last = None
+        for r in g.itertuples():
+            if r.has:
+                last = (r.ts, r.layout_id)
+            row = got.loc[r.rec_id]
+            fresh = last is not None and (r.ts - last[0]).total_seconds() <= 5
+            if fresh:
+                assert row.sonde_ts == last[0] and row.layout_id == last[1]
+            else:
+                assert pd.isna(row.sonde_ts) and row.sonde is None
+
+
+def test_exports_keep_every_point_in_their_formats(spark, small_dir, points):
+    from keelson.plans import jobs
+
+    per_map = points.groupby("map_id").size()
+    docs = jobs.export_points_json(spark, small_dir).toPandas()
+    assert docs.groupby("map_id").size().to_dict() == {k: min(v, 20000) for k, v in per_map.items()}
+    six = r"^-?[0-9]+\.[0-9]{6}$"
+    for c in ("lat", "lng", "depth"):
+        assert docs[c].str.match(six).all()
+    assert docs.recdate.str.match(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$").all()
+    kml = jobs.export_track_kml(spark, small_dir).toPandas().set_index("map_id")
+    for map_id, n in per_map.items():
+        lines = kml.loc[map_id, "coordinates"].split("\n")
+        assert kml.loc[map_id, "n_points"] == n == len(lines)
+        assert all(len(line.split(",")) == 3 and line.endswith(",0") for line in lines)
