@@ -32,6 +32,11 @@ def frame_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.frame_sentences(raw_lines(spark, data_dir))
 
 
+def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw line that fails framing, unchanged, with the reason it failed."""
+    return S.rejected(raw_lines(spark, data_dir))
+
+
 def decode_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.decode_positions(accepted_lines(spark, data_dir))
 

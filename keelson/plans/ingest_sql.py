@@ -79,6 +79,13 @@ SELECT f.seq, f.vessel_id, f.feed, f.recv_ts, a.sentence_id, a.fields, f.reject_
 FROM framed f LEFT JOIN accepted a USING (seq)
 """
 
+QUARANTINE_LINES = f"""
+WITH {FRAMED}
+SELECT f.seq, l.vessel_id, l.feed, l.recv_ts, l.line, f.reject_reason
+FROM framed f JOIN nmea_lines l USING (seq)
+WHERE f.reject_reason IS NOT NULL
+"""
+
 
 def _degrees(value: str, hemi: str, neg: str) -> str:
     x = _num(value)
