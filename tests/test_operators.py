@@ -325,3 +325,31 @@ def test_plane_survives_mesh_raster_and_contours(spark):
     for s in segs:
         assert plane(s["x1"], s["y1"]) == pytest.approx(s["level"], abs=1e-9)
         assert plane(s["x2"], s["y2"]) == pytest.approx(s["level"], abs=1e-9)
+
+
+def _stride_by_rule(rows):
+    n = len(rows)
+    if n < 90000:
+        return 1, n
+    skip, last = n // 80000, None
+    while skip <= n:
+        kept = sum(1 for src, i in rows if src == "chart" or i % skip == 0)
+        last = (skip, kept)
+        if kept < 90000:
+            return last
+        skip *= 2
+    return last
+
+
+@pytest.mark.parametrize("n, chart_every", [(200_000, 20), (100_000, 1), (95_000, 3)])
+def test_decimation_strides_above_one(spark, n, chart_every):
+    # Built soundings: every ``chart_every``-th id is a chart row.
+    df = spark.range(n).select(
+        F.lit(1).cast("long").alias("map_id"),
+        F.when(F.col("id") % chart_every == 0, "chart").otherwise("vessel").alias("source"),
+        (F.col("id") + 7).alias("sounding_id"),
+    )
+    rows = [("chart" if i % chart_every == 0 else "vessel", i + 7) for i in range(n)]
+    skip, kept = _stride_by_rule(rows)
+    out = M.decimate_to_budget(df).collect()[0]
+    assert (out["n_in"], out["skip"], out["n_kept"], out["met"]) == (n, skip, kept, kept < 90000)
