@@ -46,10 +46,14 @@ def ingest_nav_log(raw: DataFrame, out: str) -> DataFrame:
     and appends new ``(vessel_id, ts)`` rows to ``out/track``.
     """
     nav_raw = raw.where(F.col("feed").isin("nav", "capture"))
-    S.rejected(nav_raw).withColumn("run", F.lit(_run_stamp())).write.mode("append").partitionBy("run").parquet(
+    # Framed once, written to the checkpoint folder, read by both outputs.
+    checkpoint_root(raw.sparkSession)
+    framed = S.frame_sentences(nav_raw, keep_line=True).checkpoint()
+    rejected = framed.where(F.col("reject_reason").isNotNull()).drop("sentence_id", "fields")
+    rejected.withColumn("run", F.lit(_run_stamp())).write.mode("append").partitionBy("run").parquet(
         os.path.join(out, "quarantine")
     )
-    rows = assemble_track(S.accepted(nav_raw))
+    rows = assemble_track(framed.where(F.col("reject_reason").isNull()).drop("line"))
     store.append_new(rows, os.path.join(out, "track"), ["vessel_id", "ts"], "seq")
     return store.read_keyed(raw.sparkSession, os.path.join(out, "track"))
 
