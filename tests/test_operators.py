@@ -38,6 +38,7 @@ def raw_lines(spark, lines, feed="nav"):
 
 
 def test_framing_reasons(spark):
+    # Made-up sentences for this test, several deliberately corrupted.
     good = sentence("GPHDT,123.4,T")
     lines = [
         "",
@@ -65,6 +66,7 @@ def test_framing_reasons(spark):
 
 
 def test_positions_temperature_and_clock(spark):
+    # Made-up sentences for this test, some with malformed fields.
     lines = [
         sentence("GPGLL,4230.600,N,08715.300,W,120000,A"),
         sentence("GPGLL,4230.6e0,N,,W,120000,A"),
@@ -208,6 +210,7 @@ def test_compass_deviation_across_north(spark):
 
 
 def test_wind_gust_vector_direction(spark):
+    # Made-up anemometer sentences for this test; two are not valid samples.
     lines = ["$WIMWV,350.0,R,10.0,N,A", "$WIMWV,10.0,R,10.0,N,A", "$WIMWV,10.0,R,10.0,K,A", "$WIMWV,10.0,R,10.0,N,V"]
     rows = [(i + 1, 1, "wind", t(0.1 * i), line) for i, line in enumerate(lines)]
     raw = spark.createDataFrame(rows, "seq BIGINT, vessel_id BIGINT, feed STRING, recv_ts TIMESTAMP, line STRING")
