@@ -157,7 +157,7 @@ END"""
 
 DECODE_CLOCK = f"""
 WITH {FRAMED}
-SELECT seq, vessel_id, feed, {_CLOCK} AS gps_ts
+SELECT seq, vessel_id, feed, timezone('UTC', {_CLOCK}) AS gps_ts
 FROM accepted
 WHERE sentence_id LIKE '%ZDA'
 """
@@ -236,7 +236,7 @@ samples AS (
 ),
 wsec AS (
     SELECT vessel_id,
-           make_timestamp((epoch_us(recv_ts) // 1000000 + 1) * 1000000) AS ts,
+           timezone('UTC', make_timestamp((epoch_us(recv_ts) // 1000000 + 1) * 1000000)) AS ts,
            a, sp
     FROM samples WHERE a IS NOT NULL AND sp IS NOT NULL
 )"""
@@ -272,7 +272,7 @@ FROM sums
 HEADING_LOG_TO_SECONDS = f"""
 WITH {FRAMED},
 samples AS (
-    SELECT vessel_id, make_timestamp((epoch_us(recv_ts) // 1000000 + 1) * 1000000) AS ts, {_num(_f(1))} AS h
+    SELECT vessel_id, timezone('UTC', make_timestamp((epoch_us(recv_ts) // 1000000 + 1) * 1000000)) AS ts, {_num(_f(1))} AS h
     FROM accepted
     WHERE feed = 'gyro' AND sentence_id LIKE '%HDT' AND recv_ts IS NOT NULL
 ),
@@ -322,7 +322,7 @@ closed AS (
     SELECT z.vessel_id, z.zda_seq, z.clock AS ts, h.seq, h.h, h.first_h
     FROM hdts h JOIN zdas z ON z.vessel_id = h.vessel_id AND z.k = h.zda_before + 1
 )
-SELECT vessel_id, zda_seq, ts, count(*)::INTEGER AS n,
+SELECT vessel_id, zda_seq, timezone('UTC', ts) AS ts, count(*)::INTEGER AS n,
        arg_min(h, seq) AS first_deg, arg_max(h, seq) AS last_deg,
        ((arg_min(h, seq) + avg(((h - first_h + 180) % 360 + 360) % 360 - 180)) % 360 + 360) % 360 AS mean_deg
 FROM closed
@@ -332,13 +332,14 @@ GROUP BY vessel_id, zda_seq, ts
 STAMP_BURST_SAMPLES = f"""
 WITH {FRAMED}, {_BURSTS}
 SELECT h.seq, h.vessel_id, h.h AS heading_deg,
-       z.clock + to_milliseconds(25 * h.k_in_burst) AS sample_ts
+       timezone('UTC', z.clock + to_milliseconds(25 * h.k_in_burst)) AS sample_ts
 FROM hdts h LEFT JOIN zdas z ON z.vessel_id = h.vessel_id AND z.k = h.zda_before
 """
 
 REPAIR_WEEK_ROLLOVER = """
 SELECT rec_id, vessel_id,
-       CASE WHEN year(timezone('UTC', ts)) < 2009 THEN ts + INTERVAL 7168 DAY ELSE ts END AS ts,
+       CASE WHEN year(timezone('UTC', ts)) < 2009
+            THEN timezone('UTC', timezone('UTC', ts) + INTERVAL 7168 DAY) ELSE ts END AS ts,
        year(timezone('UTC', ts)) < 2009 AS repaired
 FROM nav_track
 """
