@@ -152,3 +152,36 @@ def true_wind(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def newest_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.newest_pending(aligned(spark, data_dir), 10000)
+
+
+def current_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vessel: its newest position and motion, newest heading and newest wind.
+
+    Each part is the newest second of its own table that carries the values
+    (a repeated second resolved as ``align_sensors`` does); a vessel missing
+    from a table has NULLs for that part.  One aggregation per table and two
+    joins of per-vessel rows.
+    """
+    prepare(spark)
+    state = M.latest_state(nav(spark, data_dir)).select(
+        "vessel_id", F.col("ts").alias("nav_ts"), "lat", "lng", "cog_true", "sog_kn"
+    )
+    gyro = table(spark, data_dir, "gyro_seconds").where(F.col("heading_deg").isNotNull())
+    heading = gyro.groupBy("vessel_id").agg(
+        F.max_by(F.struct("ts", "heading_deg"), F.struct("ts", "n", "heading_deg")).alias("_h")
+    ).select("vessel_id", F.col("_h.ts").alias("heading_ts"), F.col("_h.heading_deg").alias("heading_deg"))
+    wind = table(spark, data_dir, "wind_seconds").where(
+        F.col("angle_deg").isNotNull() & F.col("speed_kn").isNotNull()
+    )
+    latest_wind = wind.groupBy("vessel_id").agg(
+        F.max_by(F.struct("ts", "angle_deg", "speed_kn"), F.struct("ts", "n", "angle_deg", "speed_kn")).alias("_w")
+    ).select(
+        "vessel_id",
+        F.col("_w.ts").alias("wind_ts"),
+        F.col("_w.angle_deg").alias("wind_angle_deg"),
+        F.col("_w.speed_kn").alias("wind_speed_kn"),
+    )
+    return state.join(heading, "vessel_id", "full").join(latest_wind, "vessel_id", "full").select(
+        "vessel_id", "nav_ts", "lat", "lng", "cog_true", "sog_kn",
+        "heading_ts", "heading_deg", "wind_ts", "wind_angle_deg", "wind_speed_kn",
+    )

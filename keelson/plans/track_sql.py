@@ -322,3 +322,27 @@ SELECT vessel_id, ts,
        sqrt(nn * nn + ee * ee) AS speed_kn
 FROM true_wind
 """
+
+CURRENT_VALUES = """
+WITH state AS (
+    SELECT vessel_id, ts AS nav_ts, lat, lng, cog_true, sog_kn FROM nav_track
+    WHERE lat IS NOT NULL AND lng IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY vessel_id ORDER BY ts DESC, rec_id) = 1
+),
+heading AS (
+    SELECT vessel_id, ts AS heading_ts, heading_deg FROM gyro_seconds
+    WHERE heading_deg IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY vessel_id ORDER BY ts DESC, n DESC, heading_deg DESC) = 1
+),
+wind AS (
+    SELECT vessel_id, ts AS wind_ts, angle_deg AS wind_angle_deg, speed_kn AS wind_speed_kn FROM wind_seconds
+    WHERE angle_deg IS NOT NULL AND speed_kn IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY vessel_id ORDER BY ts DESC, n DESC, angle_deg DESC, speed_kn DESC) = 1
+)
+SELECT coalesce(s.vessel_id, h.vessel_id, w.vessel_id) AS vessel_id,
+       s.nav_ts, s.lat, s.lng, s.cog_true, s.sog_kn,
+       h.heading_ts, h.heading_deg, w.wind_ts, w.wind_angle_deg, w.wind_speed_kn
+FROM state s
+FULL JOIN heading h ON h.vessel_id = s.vessel_id
+FULL JOIN wind w ON w.vessel_id = coalesce(s.vessel_id, h.vessel_id)
+"""
