@@ -217,7 +217,7 @@ def publish_depth_maps(spark: SparkSession, data_dir: str, out: str) -> None:
 def export_points_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parameter-map points (at most 20,000 per map) as JSON documents, read back."""
     path = work_dir(spark, "points-json")
-    pts = M.even_sample(P.parameter_map(spark, data_dir), ["map_id"], M.JSON_POINTS).drop("rank")
+    pts = M.even_sample(P.map_points(spark, data_dir), ["map_id"], M.JSON_POINTS).drop("rank")
     files.export_points_json(pts, M.map_extent(pts), path)
     return files.read_points_json(spark, path)
 
@@ -225,7 +225,7 @@ def export_points_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_track_kml(spark: SparkSession, data_dir: str) -> DataFrame:
     """One KML document per map with its time-ordered track and overlay box."""
     path = os.path.join(work_dir(spark, "kml"), "kml")
-    pts = P.parameter_map(spark, data_dir)
+    pts = P.map_points(spark, data_dir)
     docs = files.kml_documents(pts, M.map_extent(pts))
     files.write_kml(docs, path)
     return docs.select("map_id", "n_points", "coordinates", "north", "south", "east", "west")
