@@ -10,6 +10,7 @@ join on tile is followed by the exact inclusive bounds test.
 from __future__ import annotations
 
 import contextlib
+import math
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -288,15 +289,18 @@ def decimate_to_budget(
     maps: DataFrame | None = None,
     budget: int = BUDGET,
     target: int = BUDGET_TARGET,
-    max_doublings: int = 62,
 ) -> DataFrame:
     """Per map, the id stride that brings its soundings under ``budget``.
 
     Strides floor(N/target) * 2^j are tried in order while they do not exceed
     N; chart rows always survive.  One aggregation gives N per map, and one
-    more counts the survivors of every candidate stride at once.  Maps listed
-    in ``maps`` (``map_id``) without any sounding get stride 1 and N = 0.
+    more counts the survivors of every candidate stride at once.  Since the
+    first stride b = floor(N/target) >= 1 gives N/b < 2 * target, a stride
+    b * 2^j <= N needs 2^j < 2 * target, so j < log2(2 * target) + 1 covers
+    every stride that can be tried.  Maps listed in ``maps`` (``map_id``)
+    without any sounding get stride 1 and N = 0.
     """
+    max_doublings = int(math.log2(2 * target)) + 1
     sizes = in_box.groupBy("map_id").agg(F.count("*").alias("n_in"))
     staged = in_box.join(sizes, "map_id").withColumn(
         "_base", F.greatest(F.floor(F.col("n_in") / F.lit(target)), F.lit(1)).cast("long")
