@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelson.llm import packing, quality, shards
+from keelson.llm import fingerprints, packing, quality, shards
 from keelson.sources.tables import table
 
 def _tokenizer(name: str) -> str:
@@ -27,3 +27,8 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences of at most 2,048 tokens."""
     return packing.pack_documents(table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def fingerprints_of_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, of an edited copy, and their likeness to it and to the next document."""
+    return fingerprints.fingerprint_neighbours(table(spark, data_dir, "documents"))
