@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelson.llm import fingerprints, packing, quality, shards
+from keelson.llm import fingerprints, minhash, packing, quality, shards
 from keelson.sources.tables import table
 
 def _tokenizer(name: str) -> str:
@@ -32,3 +32,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprints_of_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document, of an edited copy, and their likeness to it and to the next document."""
     return fingerprints.fingerprint_neighbours(table(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles."""
+    return minhash.near_duplicate_classes(table(spark, data_dir, "documents"), width=4)
