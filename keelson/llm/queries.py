@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keelson.llm import fingerprints, minhash, packing, quality, shards
+from keelson.llm import fingerprints, language, minhash, packing, quality, shards
 from keelson.sources.tables import table
 
 def _tokenizer(name: str) -> str:
@@ -37,3 +38,11 @@ def fingerprints_of_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return minhash.near_duplicate_classes(table(spark, data_dir, "documents"), width=4)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a third of the documents is never learnt from."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    predicted = language.identify_language(docs, docs.where(~held_out))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
