@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import fingerprints, language, minhash, packing, quality, shards
+from keelson.llm import fingerprints, language, minhash, packing, quality, repeats, shards
 from keelson.sources.tables import table
 
 def _tokenizer(name: str) -> str:
@@ -46,3 +46,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     predicted = language.identify_language(docs, docs.where(~held_out))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 400 bytes or more that occur elsewhere too."""
+    return repeats.repeat_digests(table(spark, data_dir, "documents"))
