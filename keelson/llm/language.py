@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.llm.flat import flat_utf8, text_slices
+from keelson.llm.scratch import stored
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 256
@@ -28,6 +29,8 @@ BATCH_WINDOWS = 128
 TRAIN_DOCUMENTS = 500
 TRAIN_WINDOWS = 6
 STEPS = 900
+#: Texts below this mean probability count as being in no known language.
+MIN_SCORE = 0.35
 RATE = 0.01
 
 
@@ -172,3 +175,20 @@ def identify_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
                 )
 
     return docs.select("doc_id", "text", has_letter(F.col("text")).alias("lettered")).mapInArrow(predict, "doc_id long, lang_pred string, score double")
+
+
+def held_out(doc_id: Column) -> Column:
+    """True for the third of all ids that is never learnt from."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose language can be told from their text, with their own columns.
+
+    Texts that are null, have no letter or score below ``MIN_SCORE`` go.
+    """
+    key = F.xxhash64(docs["doc_id"], docs["text"])
+    texts = docs.select(key.alias("doc_id"), "text", F.when(~held_out(F.col("doc_id")), F.col("lang")).alias("lang"))
+    unknown = identify_language(texts, texts).where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < MIN_SCORE))
+    unknown = stored(unknown.select(F.col("doc_id").alias("_unknown")).distinct(), "unknown-language")
+    return docs.join(unknown, key == unknown["_unknown"], "left_anti")

@@ -167,3 +167,9 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = THRES
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )
+
+
+def keep_first(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without the later members of near-duplicate groups, with their own columns."""
+    later = stored(near_duplicate_classes(docs).where("not kept").select(F.col("doc_id").alias("_later")).distinct(), "later-copies")
+    return docs.join(later, docs["doc_id"] == later["_later"], "left_anti")

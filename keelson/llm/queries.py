@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import fingerprints, language, minhash, packing, quality, repeats, shards
+from keelson.llm import bpe, fingerprints, language, licenses, minhash, packing, pages, quality, repeats, shards
 from keelson.sources.tables import table
 
 def _tokenizer(name: str) -> str:
@@ -43,7 +43,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document; a third of the documents is never learnt from."""
     docs = table(spark, data_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    held_out = language.held_out(F.col("doc_id"))
     predicted = language.identify_language(docs, docs.where(~held_out))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
@@ -51,3 +51,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 400 bytes or more that occur elsewhere too."""
     return repeats.repeat_digests(table(spark, data_dir, "documents"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return licenses.scan_licenses(table(spark, data_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    return bpe.encoding_digests(table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.extract_main_text(table(spark, data_dir, "pages"))

@@ -18,6 +18,7 @@ import tempfile
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -232,3 +233,22 @@ def repeat_digests(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return keyed.join(spans, "doc", "left").select("doc_id", "text", "spans").mapInArrow(
         digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )
+
+
+def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``docs`` with repeated passages cut from ``text`` (and ``n_chars``, if present, counted anew).
+
+    A character of which only a part would stay goes too.  No row is dropped.
+    """
+
+    @F.pandas_udf("string")
+    def remaining(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([cut(t.encode(), s, length)[0].decode(errors="ignore") for t, s in zip(texts, spans)])
+
+    keyed = _keyed(docs.select(F.struct("*").alias("_row"), "doc_id", "text"))
+    spans = repeated_spans(keyed.select("doc", "text"), length)
+    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(remaining(F.coalesce("text", F.lit("")), F.coalesce("spans", F.array())))
+    columns = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
+    return keyed.join(spans, "doc", "left").withColumn("_text", text).select(
+        *(columns.get(c, F.col("_row").getField(c)).alias(c) for c in docs.columns)
+    )
