@@ -14,6 +14,9 @@ from keelson.llm import language, minhash, packing, quality, repeats
 from keelson.llm.scratch import stored
 from keelson.sources.tables import table
 
+#: Repeated passages are cut from this length on: about fifty short words.
+PASSAGE_BYTES = 280
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules of their language and source."""
@@ -32,7 +35,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def unrepeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that occur in several places."""
-    return repeats.without_repeats(docs)
+    return repeats.without_repeats(docs, PASSAGE_BYTES)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

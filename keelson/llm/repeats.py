@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -192,10 +192,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     )
 
 
-def cut(text: bytes, spans: list[dict] | None, length: int) -> tuple[bytes, int]:
+def cut(text: bytes, spans: Iterable[dict], length: int) -> tuple[bytes, int]:
     """The text without the bytes its repeated windows cover, and the number of runs removed."""
     kept, at, runs = [], 0, 0
-    for span in spans or ():
+    for span in spans:
         start, stop = span["start"], span["start"] + span["n"] + length - 1
         if start > at or not runs:
             kept.append(text[at:start])
@@ -221,7 +221,7 @@ def repeat_digests(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             rows = []
             for doc_id, text, spans in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "spans"))):
                 data = (text or "").encode()
-                kept, runs = cut(data, spans, length)
+                kept, runs = cut(data, spans or (), length)
                 rows.append((doc_id, len(data), len(data) - len(kept), runs, hashlib.sha256(kept).hexdigest()))
             if rows:
                 names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
