@@ -15,7 +15,7 @@ from keelson.llm.scratch import stored
 from keelson.sources.tables import table
 
 #: Repeated passages are cut from this length on: about fifty short words.
-PASSAGE_BYTES = 280
+PASSAGE_BYTES = 300
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 
 from keelson.llm.flat import text_slices
 
-MEMORY_CHARS = 6_000_000
+MEMORY_CHARS = 4_000_000
 
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # Information separators: str.split() treats them as white space, the tokenizer does not.

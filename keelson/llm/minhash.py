@@ -7,9 +7,10 @@ similarity, corrected for minima whose low bits agree by chance.  Pairs that may
 reach the threshold are confirmed on their full shingle sets.
 
 Texts with equal shingle sets count as one from the start.  In each bucket,
-documents first meet only its lowest member; then those still outside the
-bucket's largest component meet the rest, so no link between components is
-missed although most pairs inside a group are never formed.
+documents first meet only its most central member, the one that meets the most
+documents over all its buckets; then those still outside the bucket's largest
+component meet the rest, so no link between components is missed although most
+pairs inside a group are never formed.
 """
 
 from __future__ import annotations
@@ -28,12 +29,12 @@ from keelson.llm.scratch import stored
 BANDS, ROWS = 24, 4  # a pair of similarity 0.8 shares no band with probability 3e-6
 BITS = 2
 THRESHOLD_PERCENT = 80
-#: Admitted estimation error below the threshold: 4.5 standard deviations of 96 two-bit comparisons.
-MARGIN = 0.22
+#: Minima of the longer signatures that documents outside their bucket's largest component get.
+LONG = 768
 
 _random = np.random.default_rng(96)
-_FACTORS = _random.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFTS = _random.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
+_FACTORS = _random.integers(0, 1 << 31, LONG, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFTS = _random.integers(0, 1 << 32, LONG, dtype=np.uint32)
 _PAIR_MASK = 0x5555555555555555
 
 
@@ -49,8 +50,7 @@ def _signatures(width: int):
                 if len(full):
                     flat = np.concatenate(sets)
                     starts = (np.cumsum(sizes) - sizes)[full]
-                    short = (flat >> np.uint64(32)).astype(np.uint32)
-                    minima = np.stack([np.minimum.reduceat(short * f + s, starts) for f, s in zip(_FACTORS, _SHIFTS)], axis=1)
+                    minima = _minima(flat, starts, BANDS * ROWS)
                     whole = RangeHash(flat).ranges(starts, starts + sizes[full])
                     rows = _columns(len(sets), full, whole, _band_keys(minima), _packed_bits(minima))
                 yield pa.RecordBatch.from_arrays(
@@ -60,6 +60,25 @@ def _signatures(width: int):
     return run
 
 
+def _minima(hashes: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
+    """Lowest value of each set under ``n`` hash functions; sets begin at ``starts``."""
+    short = (hashes >> np.uint64(32)).astype(np.uint32)
+    return np.stack([np.minimum.reduceat(short * f + s, starts) for f, s in zip(_FACTORS[:n], _SHIFTS[:n])], axis=1)
+
+
+def _long_signatures(width: int):
+    """Packed bits of ``LONG`` minima for texts that have words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                hashes, bounds = shingle_hashes(*flat_utf8(part.column("text")), width)
+                bits = _packed_bits(_minima(hashes, bounds[:-1], LONG)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(list(bits), pa.list_(pa.int64()))], ["doc_id", "bits"])
+
+    return run
+
+
 def _band_keys(minima: np.ndarray) -> np.ndarray:
     keys = np.empty((len(minima), BANDS), dtype=np.uint64)
     for band in range(BANDS):
@@ -85,13 +104,19 @@ def _columns(n: int, full: np.ndarray, whole: np.ndarray, *tables: np.ndarray) -
     return [a.take(take) for a in (pa.array(whole.view(np.int64)), *lists)]
 
 
-def estimated_similarity(a: Column, b: Column) -> Column:
-    """Share of equal minima from packed signatures, less the quarter that agrees by chance."""
+def may_reach(percent: int, a: Column, b: Column, minima: int = BANDS * ROWS) -> Column:
+    """Whether packed signatures allow a similarity of ``percent``.
+
+    The share of equal minima, less the quarter that agrees by chance, estimates the
+    similarity; four standard deviations below the threshold are admitted.
+    """
     unequal = sum(
         F.bit_count((a[i].bitwiseXOR(b[i])).bitwiseOR(F.shiftrightunsigned(a[i].bitwiseXOR(b[i]), 1)).bitwiseAND(F.lit(_PAIR_MASK)))
-        for i in range(BANDS * ROWS * BITS // 64)
+        for i in range(minima * BITS // 64)
     )
-    return 1 - unequal / (BANDS * ROWS) / (1 - 0.5**BITS)
+    chance = 0.5**BITS
+    agree = chance + (1 - chance) * percent / 100
+    return 1 - unequal / minima >= agree - 4 * (agree * (1 - agree) / minima) ** 0.5
 
 
 def _confirm(width: int, percent: int):
@@ -134,27 +159,37 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = THRES
     )
     firsts = signed.join(equal.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     members = firsts.select(F.explode("bands").alias("bucket"), "doc_id", "bits")
-    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest")).where("lowest != highest")
-    members = stored(members.join(buckets.drop("highest"), "bucket"), "buckets")
-
-    likely = estimated_similarity(F.col("bits_a"), F.col("bits_b")) >= percent / 100 - MARGIN
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = stored(members.join(sizes, "bucket"), "buckets")
+    met = members.groupBy("doc_id").agg(F.sum("size").alias("met"))
+    # Of equally central members the lowest is taken.
+    centres = members.select("bucket", "doc_id").join(met, "doc_id").groupBy("bucket").agg(F.max(F.struct("met", (-F.col("doc_id")).alias("id")))["id"].alias("id"))
+    members = stored(members.drop("size").join(centres.select("bucket", (-F.col("id")).alias("centre")), "bucket"), "centres")
+
+    signatures = F.col("bits_a"), F.col("bits_b")
     side = lambda df, s: df.select("bucket", *(F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "bits")))
     pair = [F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b")]
 
-    to_lowest = side(members.where("doc_id != lowest"), "a").join(side(members.where("doc_id = lowest"), "b"), "bucket")
-    tried = stored(to_lowest.where(likely).select(*pair).distinct(), "pairs")
+    to_centre = side(members.where("doc_id != centre"), "a").join(side(members.where("doc_id = centre"), "b"), "bucket")
+    tried = stored(to_centre.where(may_reach(percent, *signatures)).select(*pair).distinct(), "pairs")
     links = _links(tried, texts, width, percent)
     joined = components(links)
 
-    # Documents outside the largest component of a bucket meet the bucket's other components.
+    # Documents outside the largest component of a bucket meet the bucket's other components.  In a large
+    # group many are almost alike, so these meetings go by longer signatures.
     placed = members.join(joined, F.col("doc_id") == F.col("node"), "left").withColumn("part", F.coalesce("component", "doc_id"))
-    placed = stored(placed.select("bucket", "doc_id", "bits", "part"), "placed")
+    placed = stored(placed.select("bucket", "doc_id", "part"), "placed")
     parts = placed.groupBy("bucket", "part").agg(F.count("*").alias("n"))
     split = parts.groupBy("bucket").agg(F.max(F.struct("n", "part"))["part"].alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    open_rows = placed.join(split, "bucket")
+    open_rows = stored(placed.join(split, "bucket"), "open-buckets")
+    unsettled = texts.join(open_rows.select("doc_id").distinct(), "doc_id", "left_semi")
+    longer = stored(unsettled.mapInArrow(_long_signatures(width), "doc_id long, bits array<long>"), "long-signatures")
+    open_rows = open_rows.join(longer, "doc_id")
     outside = open_rows.where("part != main").select("bucket", F.col("doc_id").alias("doc_id_a"), F.col("bits").alias("bits_a"), F.col("part").alias("part_a"))
     others = open_rows.select("bucket", F.col("doc_id").alias("doc_id_b"), F.col("bits").alias("bits_b"), F.col("part").alias("part_b"))
-    rest = outside.join(others, "bucket").where((F.col("part_a") != F.col("part_b")) & likely).select(*pair).distinct()
+    # The first bits of a long signature are the short one, which settles most pairs.
+    near = may_reach(percent, *signatures) & may_reach(percent, *signatures, LONG)
+    rest = outside.join(others, "bucket").where((F.col("part_a") != F.col("part_b")) & near).select(*pair).distinct()
     more = _links(stored(rest.join(tried, ["a", "b"], "left_anti"), "pairs"), texts, width, percent)
     joined = stored(components(links.union(more)), "components")
 

@@ -135,11 +135,10 @@ def keep_good(docs: DataFrame) -> DataFrame:
     Rows may repeat, any column may be null, and other columns may have any
     name.  An empty table stays empty.
     """
-    rows = docs.select(F.struct("*").alias("_row"), "text", "lang", "source")
-    measured = text_measures(rows)
-    # The limits need every row's counts first; only the short counts are stored, not the texts.
-    limits = _limits(stored(measured.select("lang", "source", *MEASURES), "quality-counts"))
-    return _judged(measured, limits).where("kept").select("_row.*")
+    key = F.xxhash64(docs["doc_id"], docs["text"], docs["lang"], docs["source"])
+    counts = stored(text_measures(docs.select("text", "lang", "source", key.alias("_key"))).drop("text"), "quality-counts")
+    rejected = stored(_judged(counts, _limits(counts)).where("not kept").select("_key").distinct(), "rejected")
+    return docs.join(rejected, key == rejected["_key"], "left_anti")
 
 
 def document_quality(docs: DataFrame) -> DataFrame:

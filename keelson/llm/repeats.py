@@ -1,7 +1,7 @@
 """Exact repeated passages across a corpus, by column-wise suffix sorting.
 
-Every byte window of a given length contains one lowest-hashing core of half that
-length, and equal windows contain it at the same place.  Consecutive windows with
+Every byte window of a given length contains one lowest-hashing core of a third of
+that length, and equal windows contain it at the same place.  Consecutive windows with
 one core form a stretch.  Stretches that occur whole more than once, and cores
 that occur in one stretch only, are settled by counting hashes.  The texts of the
 remaining distinct stretches are lined up at their cores and sorted column by
@@ -32,6 +32,10 @@ COLLECTION = 40_000
 FILE_BLOCK = 4096
 
 
+def core_bytes(length: int) -> int:
+    return length // 3
+
+
 def lowest_places(values: np.ndarray, width: int) -> np.ndarray:
     """Leftmost place of the lowest value in every run of ``width`` values."""
     low, place, span = values, np.arange(len(values), dtype=np.int32), 1
@@ -45,7 +49,8 @@ def lowest_places(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _stretches(length: int):
-    core, starts_per_core = length // 2, length - length // 2 + 1
+    core = core_bytes(length)
+    starts_per_core = length - core + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,7 +136,7 @@ def repeated_windows(texts: list[bytes], shifts: np.ndarray, groups: np.ndarray,
 
 
 def _sorted_columns(length: int):
-    core_column = length - length // 2
+    core_column = length - core_bytes(length)
 
     def settle(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
         cores, bodies, leads, texts = zip(*rows)

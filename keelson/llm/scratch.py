@@ -22,5 +22,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     size when it plans the joins that follow.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

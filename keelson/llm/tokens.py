@@ -16,7 +16,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Characters of remembered pieces after which a worker starts its memory anew.
-MEMORY_CHARS = 8_000_000
+MEMORY_CHARS = 4_000_000
 JOINED = 64
 
 _TOUCHING_SPACE = re.compile(r"\s\s")
