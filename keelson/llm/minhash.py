@@ -184,12 +184,16 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = THRES
     open_rows = stored(placed.join(split, "bucket"), "open-buckets")
     unsettled = texts.join(open_rows.select("doc_id").distinct(), "doc_id", "left_semi")
     longer = stored(unsettled.mapInArrow(_long_signatures(width), "doc_id long, bits array<long>"), "long-signatures")
-    open_rows = open_rows.join(longer, "doc_id")
-    outside = open_rows.where("part != main").select("bucket", F.col("doc_id").alias("doc_id_a"), F.col("bits").alias("bits_a"), F.col("part").alias("part_a"))
-    others = open_rows.select("bucket", F.col("doc_id").alias("doc_id_b"), F.col("bits").alias("bits_b"), F.col("part").alias("part_b"))
+    open_rows = open_rows.join(longer, "doc_id").join(firsts.select("doc_id", "bands"), "doc_id")
+    known = ("doc_id", "bits", "part", "bands")
+    outside = open_rows.where("part != main").select("bucket", *(F.col(c).alias(f"{c}_a") for c in known))
+    others = open_rows.select("bucket", "main", *(F.col(c).alias(f"{c}_b") for c in known))
     # The first bits of a long signature are the short one, which settles most pairs.
     near = may_reach(percent, *signatures) & may_reach(percent, *signatures, LONG)
-    rest = outside.join(others, "bucket").where((F.col("part_a") != F.col("part_b")) & near).select(*pair).distinct()
+    # A pair may share many buckets and meets in one of them, once.
+    once = (F.col("part_b") == F.col("main")) | (F.col("doc_id_a") < F.col("doc_id_b"))
+    here = F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("bucket")
+    rest = outside.join(others, "bucket").where((F.col("part_a") != F.col("part_b")) & once & near & here).select(*pair).distinct()
     more = _links(stored(rest.join(tried, ["a", "b"], "left_anti"), "pairs"), texts, width, percent)
     joined = stored(components(links.union(more)), "components")
 
