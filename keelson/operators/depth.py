@@ -150,14 +150,13 @@ def gate_points(nav: DataFrame, chunk_s: int = 3600) -> DataFrame:
 def gate_chunks(
     points: DataFrame,
     initial_state: DataFrame | None = None,
-    max_rounds: int = 10_000,
 ) -> tuple[DataFrame, DataFrame]:
     """Gate verdicts of chunked points and every chunk's exit state, by fixed point.
 
     ``points`` come from ``gate_points``.  Round one runs every chunk from
     the empty state (the vessel's first chunk from ``initial_state``); each
     later round re-runs only chunks whose entry state, the exit state of the
-    vessel's previous chunk, changed.  Returns ``(verdicts, chunk_exits)``:
+    vessel's previous chunk, changed, until none does.  Returns ``(verdicts, chunk_exits)``:
     ``vessel_id, _chunk, ts, verdict`` and ``vessel_id, _chunk, exit_state``.
     """
     checkpoint_root(points.sparkSession)
@@ -174,7 +173,7 @@ def gate_chunks(
         )
     entries = entries.checkpoint()
     result = _run_gate(points, entries).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         exits = result.where(F.col("exit_state").isNotNull()).select("vessel_id", "_chunk", "exit_state")
         proposed = _proposed_entries(exits, initial_state).checkpoint()
         changed = (
@@ -202,7 +201,6 @@ def clean_depth(
     nav: DataFrame,
     initial_state: DataFrame | None = None,
     chunk_s: int = 3600,
-    max_rounds: int = 10_000,
 ) -> tuple[DataFrame, DataFrame]:
     """Gate verdict for every stored second, and the exit state per vessel.
 
@@ -211,7 +209,7 @@ def clean_depth(
     verdicts has ``vessel_id, ts, rec_id, depth_m, lat, lng, verdict``.
     """
     points = gate_points(nav, chunk_s)
-    verdicts, chunk_exits = gate_chunks(points, initial_state, max_rounds)
+    verdicts, chunk_exits = gate_chunks(points, initial_state)
     joined = points.join(verdicts.select("vessel_id", "ts", "verdict"), ["vessel_id", "ts"]).select(
         "vessel_id", "ts", "rec_id", "depth_m", "lat", "lng", "verdict"
     )
@@ -267,31 +265,6 @@ def depth_derivatives(segments: DataFrame, chunk_s: int = 86400) -> DataFrame:
     )
 
 
-def despike_arrays(t: np.ndarray, d: np.ndarray, k: float = 2.0, floor: float = 20.0) -> np.ndarray:
-    """Indices kept after repeated second-derivative outlier removal.
-
-    While more than 4 points remain: curvature c from the current points;
-    flag i where |c_i - mean c| > max(k sd(c), floor), sd the sample
-    deviation; of points i..i+2 remove the one farthest from the mean depth
-    (earliest on a tie), all flagged at once; stop when nothing is flagged.
-    """
-    idx = np.arange(len(d))
-    t = t.astype(float)
-    d = d.astype(float)
-    while len(idx) > 4:
-        tt, dd = t[idx], d[idx]
-        s = np.diff(dd) / np.diff(tt)
-        c = np.diff(s) / ((tt[2:] - tt[:-2]) / 2.0)
-        limit = max(k * np.std(c, ddof=1), floor)
-        flagged = np.nonzero(np.abs(c - c.mean()) > limit)[0]
-        if len(flagged) == 0:
-            break
-        centre = dd.mean()
-        drop = {int(i + np.argmax(np.abs(dd[i : i + 3] - centre))) for i in flagged}
-        idx = np.delete(idx, sorted(drop))
-    return idx
-
-
 def _despike_round(points: DataFrame, k: float, floor: float, chunk_s: int) -> DataFrame:
     """One removal round over every segment: the points each segment drops.
 
@@ -332,12 +305,16 @@ def _despike_round(points: DataFrame, k: float, floor: float, chunk_s: int) -> D
     return flagged.select(*seg, F.array_max(trio).getField("us").alias("_us")).distinct()
 
 
-# Longest segment despiked inside one task; longer ones run as distributed rounds.
-SEGMENT_ROWS_IN_ONE_TASK = 200_000
-
+def despike(segments: DataFrame, k: float = 2.0, floor: float = 20.0, chunk_s: int = 86400) -> DataFrame:
+    """Points left after repeated curvature outlier removal within each segment.
 
-def _despike_distributed(segments: DataFrame, k: float, floor: float, chunk_s: int, max_rounds: int) -> DataFrame:
-    """Removal rounds as DataFrame jobs; settled segments leave the loop."""
+    While a segment has more than 4 points: curvature c from its current
+    points; flag i where |c_i - mean c| > max(k sd(c), floor), sd the sample
+    deviation; of points i..i+2 remove the one farthest from the mean depth
+    (earliest on a tie), all flagged at once; stop when nothing is flagged.
+    Every round is a DataFrame job over the segments that still change, so a
+    segment of any length spreads over many tasks.
+    """
     checkpoint_root(segments.sparkSession)
     seg = ["vessel_id", "segment_no"]
     active = segments.select(
@@ -346,7 +323,7 @@ def _despike_distributed(segments: DataFrame, k: float, floor: float, chunk_s: i
         F.col("depth_m").cast("double").alias("_d"),
     ).checkpoint()
     settled = None
-    for _ in range(max_rounds):
+    while True:
         marked = _despike_round(active.select(*seg, "_us", "_d"), k, floor, chunk_s).checkpoint()
         if marked.isEmpty():
             break
@@ -362,39 +339,6 @@ def _despike_distributed(segments: DataFrame, k: float, floor: float, chunk_s: i
     return kept.select("vessel_id", "ts", "segment_no", "depth_m")
 
 
-def despike(
-    segments: DataFrame,
-    k: float = 2.0,
-    floor: float = 20.0,
-    chunk_s: int = 86400,
-    max_rounds: int = 10_000,
-    max_task_rows: int = SEGMENT_ROWS_IN_ONE_TASK,
-) -> DataFrame:
-    """Points left after repeated curvature outlier removal within each segment.
-
-    While a segment has more than 4 points: curvature c from its current
-    points; flag i where |c_i - mean c| > max(k sd(c), floor), sd the sample
-    deviation; of points i..i+2 remove the one farthest from the mean depth
-    (earliest on a tie), all flagged at once; stop when nothing is flagged.
-    Segments of at most ``max_task_rows`` points run whole in one pandas
-    group; longer ones run as distributed rounds (chunked neighbour lookups
-    and partial aggregation), so no task ever holds an unbounded segment.
-    """
-    seg = ["vessel_id", "segment_no"]
-    sizes = segments.groupBy(*seg).agg(F.count("*").alias("_n"))
-    tagged = segments.join(sizes, seg)
-    small = tagged.where(F.col("_n") <= max_task_rows).select(
-        "vessel_id", "ts", "segment_no", F.col("depth_m").cast("double").alias("_d")
-    )
-    in_task = small.groupBy(*seg).applyInPandas(_despike_group, _SEG_OUT).select(
-        "vessel_id", "ts", "segment_no", F.col("_d").cast("decimal(6,2)").alias("depth_m")
-    )
-    if sizes.where(F.col("_n") > max_task_rows).isEmpty():
-        return in_task
-    large = tagged.where(F.col("_n") > max_task_rows).drop("_n")
-    return in_task.unionByName(_despike_distributed(large, k, floor, chunk_s, max_rounds))
-
-
 _SEG_OUT = T.StructType(
     [
         T.StructField("vessel_id", T.LongType()),
@@ -405,41 +349,40 @@ _SEG_OUT = T.StructType(
 )
 
 
-def _despike_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("ts", kind="stable").reset_index(drop=True)
-    t = pdf["ts"].astype("int64").to_numpy() / 1e9
-    keep = despike_arrays(t, pdf["_d"].to_numpy())
-    return pdf.iloc[keep][["vessel_id", "ts", "segment_no", "_d"]]
-
-
 def thin_arrays(d: np.ndarray, min_step: float = 0.4) -> np.ndarray:
     """Indices kept after repeatedly deleting the middle interior point of flat runs.
 
     A run is a maximal stretch of consecutive steps smaller than ``min_step``;
     a run of m >= 2 steps has interior points, and its middle one (position
     m // 2 within the run) is deleted.  Repeat until no run has interior points.
+
+    Runs never join, so each is worked off alone.  The next middle is always a
+    neighbour of the point just deleted; only where a deletion leaves a large
+    step does the run fall into two halves, whose middles are looked up anew.
     """
-    idx = np.arange(len(d))
     d = d.astype(float)
-    while len(idx) >= 3:
-        small = np.abs(np.diff(d[idx])) < min_step
-        drop = []
-        i = 0
-        while i < len(small):
-            if small[i]:
-                j = i
-                while j < len(small) and small[j]:
-                    j += 1
-                m = j - i
-                if m >= 2:
-                    drop.append(i + m // 2)
-                i = j
-            else:
-                i += 1
-        if not drop:
-            break
-        idx = np.delete(idx, drop)
-    return idx
+    after, before = np.arange(1, len(d) + 1), np.arange(-1, len(d) - 1)
+    kept = np.ones(len(d), dtype=bool)
+    large = np.flatnonzero(np.abs(np.diff(d)) >= min_step)
+    starts = np.concatenate(([0], large + 1))
+    runs = [(int(a), int(b - a)) for a, b in zip(starts, [*large, len(d) - 1])]
+    while runs:
+        first, steps = runs.pop()
+        if steps < 2:
+            continue
+        middle = first
+        for _ in range(steps // 2):
+            middle = after[middle]
+        while steps >= 2:
+            kept[middle] = False
+            left, right = before[middle], after[middle]
+            after[left], before[right] = right, left
+            if abs(d[right] - d[left]) >= min_step:
+                runs += [(first, steps // 2 - 1), (int(right), steps - steps // 2 - 1)]
+                break
+            middle = left if steps % 2 == 0 else right
+            steps -= 1
+    return np.flatnonzero(kept)
 
 
 def _thin_group(pdf: pd.DataFrame, min_step: float) -> pd.DataFrame:
@@ -448,19 +391,23 @@ def _thin_group(pdf: pd.DataFrame, min_step: float) -> pd.DataFrame:
     return pdf.iloc[keep][["vessel_id", "ts", "segment_no", "_d"]]
 
 
-def thin_flat_runs(segments: DataFrame, min_step: float = 0.4, chunk_s: int = 3600) -> DataFrame:
+def thin_flat_runs(segments: DataFrame, min_step: float = 0.4, chunk_s: int = 86400) -> DataFrame:
     """Points left after thinning runs of near-equal depth steps.
 
-    Thinning can take as many passes as a run is long, so it runs in pandas
-    per segment and ``chunk_s`` slice of time: a group never holds more than
-    one slice of one vessel, and a run crossing a slice edge keeps the edge
-    points.
+    A step of ``min_step`` or more ends a run, and runs on either side of it
+    never affect each other: each flat run is one pandas group, numbered by
+    counting the large steps before it.  ``chunk_s`` only spreads the counting.
     """
-    staged = segments.select(
-        "vessel_id", "ts", "segment_no", F.col("depth_m").cast("double").alias("_d"),
-        chunk_of(F.unix_seconds("ts"), chunk_s).alias("_chunk"),
+    seg = ["vessel_id", "segment_no"]
+    staged = segments.select(*seg, "ts", F.col("depth_m").cast("double").alias("_d"), F.unix_micros("ts").alias("_us"))
+    chunk = chunk_of(F.col("_us"), chunk_s * 1_000_000)
+    stepped = next_row(staged, seg, "_us", ["_d"], chunk, "n1").withColumn(
+        "_ends", F.coalesce(F.abs(F.col("n1_d") - F.col("_d")) >= min_step, F.lit(False))
+    )
+    numbered = running_count(stepped, seg, "_us", "_ends", chunk, "_run").withColumn(
+        "_run", F.col("_run") - F.col("_ends").cast("long")
     )
-    out = staged.groupBy("vessel_id", "segment_no", "_chunk").applyInPandas(
+    out = numbered.select(*seg, "ts", "_d", "_run").groupBy(*seg, "_run").applyInPandas(
         lambda p: _thin_group(p, min_step), _SEG_OUT
     )
     return out.select(

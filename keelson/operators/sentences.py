@@ -226,13 +226,13 @@ def clock_column() -> Column:
         & field(3).rlike(r"^[0-9]+$")
         & field(4).rlike(r"^[0-9]{4}$")
     )
-    sec = F.substring(hms, 5, 2).cast("int")
+    sec = F.substring(hms, 5, 2).try_cast("int")
     ts = F.try_make_timestamp(
-        field(4).cast("int"),
-        field(3).cast("int"),
-        field(2).cast("int"),
-        F.substring(hms, 1, 2).cast("int"),
-        F.substring(hms, 3, 2).cast("int"),
+        field(4).try_cast("int"),
+        field(3).try_cast("int"),
+        field(2).try_cast("int"),
+        F.substring(hms, 1, 2).try_cast("int"),
+        F.substring(hms, 3, 2).try_cast("int"),
         sec,
     )
     return F.when(ok & (sec < 60), ts).cast("timestamp")

@@ -99,10 +99,20 @@ def wind_log_to_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- true wind
 
 def update_true_wind(aligned: DataFrame, target: str) -> int:
-    """Append true wind for aligned seconds the target lacks a non-NULL speed for."""
+    """Write true wind for aligned seconds the target lacks a non-NULL speed for.
+
+    Seconds stored without a speed are filled once it can be computed; returns
+    the number of seconds added.
+    """
     spark = aligned.sparkSession
     if store._exists(spark, target):
-        pending = W.pending_seconds(aligned, spark.read.parquet(target))
+        stored = spark.read.parquet(target)
+        pending = W.pending_seconds(aligned, stored)
+        unknown = stored.where(F.col("speed_kn").isNull()).select("vessel_id", "ts")
+        known = W.true_wind(pending).where(F.col("speed_kn").isNotNull()).dropDuplicates(["vessel_id", "ts"])
+        filled = known.join(unknown, ["vessel_id", "ts"], "left_semi").withColumn("_arrival", F.lit(0)).checkpoint()
+        if not filled.isEmpty():
+            store.replace_rows(filled, target, ["vessel_id", "ts"])
     else:
         pending = aligned
     rows = W.true_wind(pending).withColumn("_arrival", F.lit(0))

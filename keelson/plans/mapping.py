@@ -158,7 +158,7 @@ def parameter_points(req: DataFrame, box: DataFrame, nav_df: DataFrame, max_poin
         F.col("lng").alias("p_lng"),
         F.timestamp_seconds(F.unix_seconds("p_ts") + F.col("lag_s")).alias("ts"),
     )
-    later = shifted.join(seconds.drop("lat", "lng"), ["vessel_id", "ts"])
+    later = shifted.join(seconds, ["vessel_id", "ts"])
     valued = M.evaluate_parameters(later, req.where(F.col("param") != ""))
     good = valued.where(
         F.col("value").isNotNull() & ~F.isnan("value") & (F.col("value") < M.VALUE_CEILING)

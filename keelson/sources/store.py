@@ -2,8 +2,8 @@
 
 Plain Parquet has no unique key or MERGE, so these assume one writer per
 table.  Keyed tables are partitioned by UTC day, so an append only reads the
-keys of the days it touches; the grid is partitioned by tile, so a merge only
-rewrites the tiles it touches.
+keys of the days it touches; the grid is partitioned by batch, so nothing in
+it is rewritten.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from keelson.operators.incremental import new_keys_only
 from keelson.operators.soundings import cell_centre, cell_sums
 
+
 GRID_TILE_CELLS = 1000
 
 
@@ -78,38 +79,60 @@ def append_new(incoming: DataFrame, target: str, keys: list[str], order: str) ->
     return n
 
 
+def replace_rows(incoming: DataFrame, target: str, keys: list[str]) -> None:
+    """Put ``incoming`` (one row per key) in the place of the target's rows with the same keys.
+
+    Only the days that ``incoming`` touches are rewritten, from a staged copy.
+    """
+    spark = incoming.sparkSession
+    stage_dir = f"{target.rstrip('/')}_staging_{uuid.uuid4().hex[:8]}"
+    incoming = incoming.withColumn("day", F.to_date("ts"))
+    stored = spark.read.parquet(target)
+    others = stored.join(incoming.select("day").distinct(), "day", "left_semi").join(incoming, keys, "left_anti")
+    others.unionByName(incoming.select(*stored.columns)).write.parquet(stage_dir)
+    spark.read.parquet(stage_dir).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(target)
+    _remove_staging(spark, stage_dir)
+
+
 def read_keyed(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
 def publish_snapshot(df: DataFrame, root: str, version: str) -> None:
-    """Write ``df`` as dated version ``version`` (replacing it), then move the current pointer.
+    """Write ``df`` as dated version ``version``, then move the current pointer to it.
 
-    Pointers are never overwritten: each publish renames a completely
-    written pointer folder into ``pointers/`` under a name that sorts after
-    all earlier ones, and readers take the greatest.
+    Neither data nor pointers are ever overwritten: publishing a date again
+    writes a new edition beside the old one, and readers of the old edition are
+    not disturbed.  An edition counts once its completely written pointer has
+    been renamed into ``pointers/``, under a name that sorts after all earlier ones.
     """
     spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.withColumn("version", F.lit(version).cast("date")).write.mode("overwrite").partitionBy("version").parquet(
-        os.path.join(root, "versions")
-    )
+    edition = f"{time.time_ns():020d}"
+    df.withColumn("version", F.lit(version).cast("date")).withColumn("edition", F.lit(f"e{edition}")).write.mode(
+        "append"
+    ).partitionBy("version", "edition").parquet(os.path.join(root, "versions"))
     tmp = os.path.join(root, f"_pointer_{uuid.uuid4().hex[:8]}")
-    spark.createDataFrame([(version,)], "value STRING").coalesce(1).write.mode("overwrite").text(tmp)
-    stamp = f"{time.time_ns():020d}"
-    _rename(spark, tmp, os.path.join(root, "pointers", stamp))
+    spark.createDataFrame([(f"{version} e{edition}",)], "value STRING").coalesce(1).write.mode("overwrite").text(tmp)
+    _rename(spark, tmp, os.path.join(root, "pointers", edition))
+
+
+def _published(spark: SparkSession, root: str) -> DataFrame:
+    """Newest published edition of every version date."""
+    parts = F.split("value", " ")
+    pointers = spark.read.text(os.path.join(root, "pointers", "*"))
+    return pointers.groupBy(parts[0].cast("date").alias("version")).agg(F.max(parts[1]).alias("edition"))
 
 
 def read_versions(spark: SparkSession, root: str) -> DataFrame:
     """Every published version, with its ``version`` date."""
-    return spark.read.parquet(os.path.join(root, "versions"))
+    stored = spark.read.parquet(os.path.join(root, "versions"))
+    return stored.join(_published(spark, root), ["version", "edition"]).select(*(c for c in stored.columns if c != "edition"))
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The version the current pointer names."""
-    pointers = spark.read.text(os.path.join(root, "pointers", "*")).withColumn("_f", F.input_file_name())
-    version = pointers.orderBy(F.col("_f").desc()).first()[0]
-    return read_versions(spark, root).where(F.col("version") == F.lit(version).cast("date"))
+    version = _published(spark, root).orderBy(F.col("edition").desc()).first()["version"]
+    return read_versions(spark, root).where(F.col("version") == F.lit(version))
 
 
 def grid_tile(iy: F.Column, ix: F.Column) -> F.Column:
@@ -117,40 +140,28 @@ def grid_tile(iy: F.Column, ix: F.Column) -> F.Column:
 
 
 def maintain_grid(soundings: DataFrame, store: str, batch_id: str) -> bool:
-    """Merge a batch of soundings into the stored grid of sums, counts and newest times.
+    """Add a batch of soundings to the stored grid of sums, counts and newest times.
 
-    Only tiles the batch touches are rewritten.  A ledger of merged batch
-    ids makes a repeated batch a no-op; returns False when it was ignored.
+    Each batch's sums are one partition named after the batch, put in place by
+    a single rename; readers add the partitions up.  A batch is therefore in
+    the grid wholly and once, or not at all, wherever a run breaks off.
+    Returns False when the batch was there already.
     """
     spark = soundings.sparkSession
-    ledger = os.path.join(store, "ledger")
     cells_path = os.path.join(store, "cells")
-    if _exists(spark, ledger):
-        done = spark.read.parquet(ledger).where(F.col("batch_id") == batch_id).limit(1).count()
-        if done:
-            return False
-    new = cell_sums(soundings).withColumn("tile", grid_tile(F.col("iy"), F.col("ix")))
-    if _exists(spark, cells_path):
-        tiles = new.select("tile").distinct()
-        old = spark.read.parquet(cells_path).join(tiles, "tile")
-        merged = old.unionByName(new).groupBy("tile", "iy", "ix").agg(
-            F.sum("sum_depth_m").cast("decimal(20,2)").alias("sum_depth_m"),
-            F.sum("n").alias("n"),
-            F.max("max_ts").alias("max_ts"),
-        )
-    else:
-        merged = new
-    stage = os.path.join(store, f"_stage_{uuid.uuid4().hex[:8]}")
-    merged.write.mode("overwrite").parquet(stage)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    spark.read.parquet(stage).write.mode("overwrite").partitionBy("tile").parquet(cells_path)
-    _remove_staging(spark, stage)
-    spark.createDataFrame([(batch_id,)], "batch_id STRING").write.mode("append").parquet(ledger)
+    label = f"b{batch_id}"
+    if _exists(spark, cells_path) and not spark.read.parquet(cells_path).where(F.col("batch") == label).isEmpty():
+        return False
+    cell_sums(soundings).withColumn("batch", F.lit(label)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("batch").parquet(cells_path)
     return True
 
 
 def read_grid(spark: SparkSession, store: str) -> DataFrame:
-    cells = spark.read.parquet(os.path.join(store, "cells"))
+    cells = spark.read.parquet(os.path.join(store, "cells")).groupBy("iy", "ix").agg(
+        F.sum("sum_depth_m").cast("decimal(20,2)").alias("sum_depth_m"), F.sum("n").alias("n"), F.max("max_ts").alias("max_ts")
+    )
     return cells.select(
         "iy",
         "ix",
@@ -170,4 +181,5 @@ __all__ = [
     "read_grid",
     "read_keyed",
     "read_versions",
+    "replace_rows",
 ]

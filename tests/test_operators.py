@@ -10,7 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from keelson.functions.text import xor_of_chars
 from keelson.operators import depth as D
+from keelson.sources import store
 from keelson.operators import maps as M
 from keelson.operators import sensors
 from keelson.operators import sentences as S
@@ -150,7 +152,7 @@ def test_despike_single_spike(spark):
     d[10] = 50.0
     frame = _segment_frame(spark, [(1, 1, list(range(21)), d)])
     for bound in (1, 1000):
-        out = D.despike(frame, max_task_rows=bound).collect()
+        out = D.despike(frame, chunk_s=bound).collect()
         assert sorted(r["ts"] for r in out) == [t(s).replace(tzinfo=None) for s in range(21) if s != 10]
 
 
@@ -164,9 +166,8 @@ def test_despike_matches_rule(spark):
         d[rng.integers(0, n, 6)] += np.round(rng.uniform(25, 60, 6), 2)
         series.append((7, seg, ts_, d.tolist()))
     series.append((8, 1, [0, 1, 2, 3], [5.0, 50.0, 5.0, 5.0]))
-    # Chunks of 60 s make the next-point lookups cross chunk edges; a bound of
-    # 100 rows sends the long segments through the distributed rounds.
-    out = D.despike(_segment_frame(spark, series), chunk_s=60, max_task_rows=100).collect()
+    # Chunks of 60 s make the next-point lookups cross chunk edges.
+    out = D.despike(_segment_frame(spark, series), chunk_s=60).collect()
     got = {(r["vessel_id"], r["segment_no"]): set() for r in out}
     for r in out:
         got[(r["vessel_id"], r["segment_no"])].add(r["ts"])
@@ -184,6 +185,54 @@ def test_thinning_leaves_no_interior_flat_points():
     assert kept[0] == d[0] and kept[-1] == d[-1]
 
 
+def _thin_by_rule(d, step):
+    """One pass after another: delete the middle interior point of every flat run."""
+    kept = list(range(len(d)))
+    while True:
+        runs, start = [], 0
+        for i in range(1, len(kept) + 1):
+            if i == len(kept) or abs(d[kept[i]] - d[kept[i - 1]]) >= step:
+                runs.append((start, i - 1 - start))
+                start = i
+        drop = {a + m // 2 for a, m in runs if m >= 2}
+        if not drop:
+            return kept
+        kept = [k for i, k in enumerate(kept) if i not in drop]
+
+
+def test_thinning_matches_rule_for_every_chunk_size(spark):
+    rng = np.random.default_rng(9)
+    d = np.round(20 + np.cumsum(rng.normal(0, 0.15, 400)) + rng.choice([0, 3], 400, p=[0.97, 0.03]), 2)
+    want = _thin_by_rule(d.tolist(), 0.4)
+    assert D.thin_arrays(d, 0.4).tolist() == want
+    frame = _segment_frame(spark, [(1, 1, list(range(400)), d.tolist())])
+    for chunk_s in (50, 86400):
+        got = sorted(r["ts"] for r in D.thin_flat_runs(frame, 0.4, chunk_s).collect())
+        assert got == [t(s).replace(tzinfo=None) for s in want]
+
+
+def test_clock_with_overlong_field_is_null(spark):
+    # A made-up ZDA sentence whose day field is fused with the month and year.
+    rows = [(1, 1, "nav", "ZDA", ["120000.00", "3112202400", "12", "2024"]), (2, 1, "nav", "ZDA", ["120000.00", "31", "12", "2024"])]
+    fields = spark.createDataFrame(rows, "seq BIGINT, vessel_id BIGINT, feed STRING, kind STRING, f ARRAY<STRING>")
+    body = F.concat(F.lit("GPZDA,"), F.array_join("f", ","))
+    lines = fields.select("seq", "vessel_id", "feed", F.lit(None).cast("timestamp").alias("recv_ts"), body.alias("body"))
+    lines = lines.withColumn("line", F.concat(F.lit("$"), "body", F.lit("*"), F.lpad(F.hex(xor_of_chars("body").cast("long")), 2, "0")))
+    clocks = {r["seq"]: r["gps_ts"] for r in S.decode_clock(S.accepted(lines.drop("body"))).collect()}
+    assert clocks[1] is None and clocks[2] is not None
+
+
+def test_stored_seconds_without_speed_are_filled(spark, tmp_path):
+    target = str(tmp_path / "true_wind")
+    day = F.to_date("ts")
+    old = spark.createDataFrame([(1, t(0), None, None), (1, t(1), 5.0, 6.0)], "vessel_id BIGINT, ts TIMESTAMP, dir_deg DOUBLE, speed_kn DOUBLE")
+    old.withColumn("day", day).write.partitionBy("day").parquet(target)
+    new = spark.createDataFrame([(1, t(0), 90.0, 7.0)], old.schema)
+    store.replace_rows(new, target, ["vessel_id", "ts"])
+    got = {r["ts"]: r["speed_kn"] for r in spark.read.parquet(target).collect()}
+    assert sorted(got.values()) == [6.0, 7.0]
+
+
 def test_segments_and_lag(spark):
     rows = [(1, 1, t(0), 5.0, 1.0), (2, 1, t(1), 5.0, 2.0), (3, 1, t(2), 5.0, 3.0), (4, 1, t(4), 5.0, 4.0),
             (5, 1, t(11), 5.0, 5.0)]
@@ -356,3 +405,14 @@ def test_decimation_strides_above_one(spark, n, chart_every):
     skip, kept = _stride_by_rule(rows)
     out = M.decimate_to_budget(df).collect()[0]
     assert (out["n_in"], out["skip"], out["n_kept"], out["met"]) == (n, skip, kept, kept < 90000)
+
+
+def test_republished_version_leaves_the_old_edition(spark, tmp_path):
+    root = str(tmp_path / "grid")
+    store.publish_snapshot(spark.range(3), root, "2024-06-01")
+    before = spark.read.parquet(root + "/versions")
+    store.publish_snapshot(spark.range(5), root, "2024-06-02")
+    store.publish_snapshot(spark.range(2), root, "2024-06-01")
+    assert before.count() == 3
+    assert store.read_current(spark, root).count() == 2
+    assert store.read_versions(spark, root).count() == 7
