@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from keelson.operators.incremental import new_keys_only
 from keelson.operators.soundings import cell_centre, cell_sums
 
-
 GRID_TILE_CELLS = 1000
 
 
