@@ -391,12 +391,16 @@ def _thin_group(pdf: pd.DataFrame, min_step: float) -> pd.DataFrame:
     return pdf.iloc[keep][["vessel_id", "ts", "segment_no", "_d"]]
 
 
+RUNS_PER_GROUP = 500
+
+
 def thin_flat_runs(segments: DataFrame, min_step: float = 0.4, chunk_s: int = 86400) -> DataFrame:
     """Points left after thinning runs of near-equal depth steps.
 
     A step of ``min_step`` or more ends a run, and runs on either side of it
-    never affect each other: each flat run is one pandas group, numbered by
-    counting the large steps before it.  ``chunk_s`` only spreads the counting.
+    never affect each other.  Runs are numbered by counting the large steps
+    before them, and ``RUNS_PER_GROUP`` successive whole runs share a pandas
+    group.  ``chunk_s`` only spreads the counting.
     """
     seg = ["vessel_id", "segment_no"]
     staged = segments.select(*seg, "ts", F.col("depth_m").cast("double").alias("_d"), F.unix_micros("ts").alias("_us"))
@@ -405,7 +409,7 @@ def thin_flat_runs(segments: DataFrame, min_step: float = 0.4, chunk_s: int = 86
         "_ends", F.coalesce(F.abs(F.col("n1_d") - F.col("_d")) >= min_step, F.lit(False))
     )
     numbered = running_count(stepped, seg, "_us", "_ends", chunk, "_run").withColumn(
-        "_run", F.col("_run") - F.col("_ends").cast("long")
+        "_run", F.floor((F.col("_run") - F.col("_ends").cast("long")) / RUNS_PER_GROUP)
     )
     out = numbered.select(*seg, "ts", "_d", "_run").groupBy(*seg, "_run").applyInPandas(
         lambda p: _thin_group(p, min_step), _SEG_OUT
