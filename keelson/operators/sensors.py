@@ -8,7 +8,7 @@ shuffle on ``(vessel_id, second)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.angles import bearing, signed_difference, wrap360
@@ -150,6 +150,66 @@ def feed_outages(raw: DataFrame, timeout_s: float = 30.0, chunk_s: int = 86400)
     )
 
 
+def joined_spans(spans: DataFrame, keys: list[str], timeout_s: float) -> DataFrame:
+    """Join spans of ``keys`` (``first_ts`` to ``last_ts``) that lie at most ``timeout_s`` apart."""
+    ordered = Window.partitionBy(*keys).orderBy("first_ts")
+    before = F.max("last_ts").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    silent = F.unix_micros("first_ts") - F.unix_micros(before) > int(timeout_s * 1_000_000)
+    marked = spans.withColumn("_new", F.when(silent, 1).otherwise(0))
+    # The default frame counts rows of equal ``first_ts`` together, so ties share a number.
+    return (
+        marked.withColumn("_n", F.sum("_new").over(ordered))
+        .groupBy(*keys, "_n")
+        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+        .drop("_n")
+    )
+
+
+def activity_spans(lines: DataFrame, timeout_s: float = 30.0) -> DataFrame:
+    """Stretches in which a feed was never silent for longer than ``timeout_s``.
+
+    Lines are joined within each hour first, so that no feed goes to one task;
+    only the hourly spans meet per feed.  Spans of several batches can be joined again.
+    """
+    points = lines.where(F.col("recv_ts").isNotNull()).select(
+        "vessel_id", "feed", F.date_trunc("hour", "recv_ts").alias("_hour"),
+        F.col("recv_ts").alias("first_ts"), F.col("recv_ts").alias("last_ts"),
+    )
+    hourly = joined_spans(points, ["vessel_id", "feed", "_hour"], timeout_s).drop("_hour")
+    return joined_spans(hourly, ["vessel_id", "feed"], timeout_s)
+
+
+def feed_alarms(spans: DataFrame, timeout_s: float = 30.0) -> DataFrame:
+    """One alarm per span that a silence followed; ``resumed_ts`` is NULL while it lasts.
+
+    The clock is the newest receive time of all feeds, so a feed that never
+    comes back is reported too.
+    """
+    feed = Window.partitionBy("vessel_id", "feed").orderBy("first_ts")
+    clock = spans.agg(F.max("last_ts").alias("_clock"))
+    staged = spans.withColumn("resumed_ts", F.lead("first_ts").over(feed)).crossJoin(clock)
+    silence = F.unix_micros(F.coalesce("resumed_ts", "_clock")) - F.unix_micros("last_ts")
+    alarm = F.timestamp_micros(F.unix_micros("last_ts") + int(timeout_s * 1_000_000))
+    return staged.where(silence > int(timeout_s * 1_000_000)).select(
+        "vessel_id", "feed", "last_ts", alarm.alias("alarm_ts"), "resumed_ts"
+    )
+
+
+def clock_offsets(sentences: DataFrame) -> DataFrame:
+    """Receive time minus GPS time of clock sentences: range and exact median per vessel and hour."""
+    offsets = sentences.where(kind_is("ZDA") & F.col("recv_ts").isNotNull()).select(
+        "vessel_id",
+        F.date_trunc("hour", "recv_ts").alias("hour_start"),
+        (F.unix_micros("recv_ts") - F.unix_micros(clock_column())).alias("_us"),
+    )
+    return offsets.where(F.col("_us").isNotNull()).groupBy("vessel_id", "hour_start").agg(
+        F.count("*").alias("n"),
+        (F.min("_us") / 1e6).alias("min_offset_s"),
+        (F.median("_us") / 1e6).alias("median_offset_s"),
+        (F.max("_us") / 1e6).alias("max_offset_s"),
+    )
+
+
 def _burst_frame(sentences: DataFrame, feed: str, chunk_lines: int) -> DataFrame:
     """Accepted ZDA and numeric HDT lines of a feed with their burst position.
 

@@ -17,6 +17,9 @@ from keelson.functions.text import plain_double, strip_ws
 
 SLOTS = 24
 
+# Written by the collector in place of a reading it does not have.
+MISSING_READING = -99999
+
 
 def layout_slots(layouts: DataFrame) -> DataFrame:
     """Long form of the layout table: ``layout_id, slot, field_id``."""
@@ -124,3 +127,23 @@ def attach_sonde(nav: DataFrame, tolerance_s: int = 5, chunk_s: int = 3600) -> D
         F.when(fresh, F.col("_rec").getField("layout_id")).alias("layout_id"),
         F.when(fresh, F.col("_rec").getField("sonde")).alias("sonde"),
     )
+
+
+def daily_summary(readings: DataFrame) -> DataFrame:
+    """Per vessel, UTC day and channel: entries, usable ones, and their range and mean.
+
+    Entries that are not numbers and the missing-reading mark count only in ``n``.
+    """
+    usable = F.when(F.col("value") != MISSING_READING, F.col("value"))
+    return (
+        readings.where(F.col("field_id") > 0)
+        .groupBy("vessel_id", F.to_date("ts").alias("day"), "field_id")
+        .agg(
+            F.max("description").alias("description"),
+            F.count("*").alias("n"),
+            F.count(usable).alias("n_valid"),
+            F.min(usable).alias("min_value"),
+            F.max(usable).alias("max_value"),
+            F.avg(usable).alias("mean_value"),
+        )
+    )

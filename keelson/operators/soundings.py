@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from keelson.operators.track import track_seconds
 
 CELLS_PER_DEGREE = 10000
+# The spacing of the chart soundings.
+CHART_CELLS_PER_DEGREE = 2000
 RECENT_COLOR = "#FF6666"
 OLD_COLOR = "#FFFFFF50"
 
@@ -172,3 +174,39 @@ def before(ts_limit) -> Column:
     if isinstance(ts_limit, dt.date) and not isinstance(ts_limit, dt.datetime):
         ts_limit = dt.datetime(ts_limit.year, ts_limit.month, ts_limit.day)
     return F.col("ts").isNull() | (F.col("ts") < F.lit(ts_limit).cast("timestamp"))
+
+
+def chart_changes(soundings: DataFrame, per_degree: int = CHART_CELLS_PER_DEGREE) -> DataFrame:
+    """Surveyed minus charted mean depth per cell that has both, rounded exactly to centimetres."""
+    ok = soundings.where(F.col("lat").isNotNull() & F.col("lng").isNotNull() & F.col("depth_m").isNotNull())
+    centimetres = (F.col("depth_m") * 100).cast("long")
+
+    def of(source: str, value: Column) -> Column:
+        return F.when(F.col("source") == source, value)
+
+    cells = (
+        ok.groupBy(cell_id(F.col("lat"), per_degree).alias("iy"), cell_id(F.col("lng"), per_degree).alias("ix"))
+        .agg(
+            F.count(of("chart", F.lit(1))).alias("n_chart"),
+            F.sum(of("chart", centimetres)).alias("_chart"),
+            F.count(of("vessel", F.lit(1))).alias("n_survey"),
+            F.sum(of("vessel", centimetres)).alias("_survey"),
+            F.max("ts").alias("last_ts"),
+        )
+        .where((F.col("n_chart") > 0) & (F.col("n_survey") > 0))
+    )
+    # Whole numbers keep halves exact: round(d / p) = sign(d) * ((2|d| + p) div 2p).
+    wide = cells.withColumn(
+        "_d", F.expr("CAST(_survey AS DECIMAL(18,0)) * CAST(n_chart AS DECIMAL(18,0)) - CAST(_chart AS DECIMAL(18,0)) * CAST(n_survey AS DECIMAL(18,0))")
+    ).withColumn("_p", F.expr("CAST(n_chart AS DECIMAL(18,0)) * CAST(n_survey AS DECIMAL(18,0))"))
+    change = F.expr("CAST(sign(_d) AS INT) * ((2 * abs(_d) + _p) div (2 * _p))")
+    return wide.select(
+        "iy",
+        "ix",
+        "n_chart",
+        (F.col("_chart") / 100 / F.col("n_chart")).alias("chart_depth_m"),
+        "n_survey",
+        (F.col("_survey") / 100 / F.col("n_survey")).alias("survey_depth_m"),
+        (change.cast("decimal(20,0)") / 100).cast("decimal(8,2)").alias("change_m"),
+        "last_ts",
+    )

@@ -217,6 +217,16 @@ FROM ordered
 WHERE (epoch_us(next_ts) - epoch_us(recv_ts)) / 1e6 > 30
 """
 
+STREAM_FEED_ALARMS = """
+WITH times AS (SELECT DISTINCT vessel_id, feed, recv_ts FROM nmea_lines WHERE recv_ts IS NOT NULL),
+ordered AS (
+    SELECT *, lead(recv_ts) OVER (PARTITION BY vessel_id, feed ORDER BY recv_ts) AS next_ts FROM times
+)
+SELECT vessel_id, feed, recv_ts AS last_ts, recv_ts + INTERVAL 30 SECOND AS alarm_ts, next_ts AS resumed_ts
+FROM ordered
+WHERE coalesce(next_ts, (SELECT max(recv_ts) FROM times)) > recv_ts + INTERVAL 30 SECOND
+"""
+
 # Valid anemometer samples: trimmed line starting with '$', id ending MWV,
 # knots with status A, numeric angle and speed, a receive time.
 _WIND_SAMPLES = f"""

@@ -39,6 +39,17 @@ def _run_stamp() -> str:
 
 # ---------------------------------------------------------------- sentence logs
 
+def frame_log(raw: DataFrame, quarantine: str) -> DataFrame:
+    """Frame every raw line; rejected ones are also written to ``quarantine`` with their reason."""
+    S.rejected(raw).write.parquet(quarantine)
+    return S.frame_sentences(raw)
+
+
+def frame_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw line accepted or rejected with a reason; rejected lines are kept in a table of their own."""
+    return frame_log(raw_lines(spark, data_dir), os.path.join(work_dir(spark, "framed"), "quarantine"))
+
+
 def ingest_nav_log(raw: DataFrame, out: str) -> DataFrame:
     """Raw nav and capture lines to the track table under ``out``; rejects quarantined.
 
@@ -190,38 +201,57 @@ def archive_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def scale_soundings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Soundings stored as scaled integers and read back."""
     path = os.path.join(work_dir(spark, "scaled"), "scaled")
-    SD.scale_soundings(P.merged(spark, data_dir)).write.mode("overwrite").parquet(path)
+    SD.scale_soundings(P.merged(spark, data_dir)).write.parquet(path)
     return SD.unscale_soundings(spark.read.parquet(path))
 
 
+def _coloured(grid: DataFrame) -> DataFrame:
+    """Depth-map cells as their text export lists them."""
+    color = F.when(F.col("recent"), SD.RECENT_COLOR).otherwise(SD.OLD_COLOR)
+    return grid.select("map_id", "lat", "lng", F.col("mean_depth_m").alias("depth"), color.alias("color"))
+
+
 def export_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth-map grids written as text per map and read back."""
     path = os.path.join(work_dir(spark, "grids"), "grid")
-    grid = P.depth_map(spark, data_dir).select(
-        "map_id", "lat", "lng", F.col("mean_depth_m").alias("depth"),
-        F.when(F.col("recent"), SD.RECENT_COLOR).otherwise(SD.OLD_COLOR).alias("color"),
-    )
-    files.export_delimited(grid, path)
+    files.export_delimited(_coloured(P.depth_map(spark, data_dir)), path)
     return files.read_delimited(spark, path).select("map_id", "lat", "lng", "depth", "color")
 
 
-def publish_depth_maps(spark: SparkSession, data_dir: str, out: str) -> None:
-    """Write each depth map's grid, the track coverage inside its box and the ship position."""
-    req = P.requests(spark, data_dir)
-    boxes = P.boxes(spark, data_dir)
-    grid = P.depth_map_grid(req, boxes, P.merged(spark, data_dir)).select(
-        "map_id", "lat", "lng", F.col("mean_depth_m").alias("depth"),
-        F.when(F.col("recent"), SD.RECENT_COLOR).otherwise(SD.OLD_COLOR).alias("color"),
-    )
-    files.export_delimited(grid, os.path.join(out, "grid"))
+def publish_depth_maps(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Write each depth map's grid, the track coverage inside its box and the ship position.
+
+    Returns the grid rows of all maps.
+    """
+    checkpoint_root(spark)
+    boxes = P.boxes(spark, data_dir).checkpoint()
+    clean = P.clean_soundings(spark, data_dir).checkpoint()
+    merged = SD.merge_soundings(clean, table(spark, data_dir, "chart_soundings"))
+    grid = P.depth_map_grid(P.requests(spark, data_dir), boxes, merged).checkpoint()
+    files.export_delimited(_coloured(grid), os.path.join(out, "grid"))
     chosen = boxes.where(F.col("param") == "").select("map_id", "south", "north", "west", "east")
-    cover = SD.track_coverage(P.clean_soundings(spark, data_dir)).drop("vessel_id").distinct()
-    M.points_in_boxes(cover, chosen).select("map_id", "lat", "lng").write.mode("overwrite").partitionBy(
-        "map_id"
-    ).option("header", "true").csv(os.path.join(out, "track"))
-    P.positions(spark, data_dir).join(chosen.select("map_id"), "map_id").select(
-        "map_id", "ts", "lat", "lng", "depth_m"
-    ).write.mode("overwrite").partitionBy("map_id").option("header", "true").csv(os.path.join(out, "position"))
+    cover = SD.track_coverage(clean).drop("vessel_id").distinct()
+    files.write_map_csv(M.points_in_boxes(cover, chosen).select("map_id", "lat", "lng"), os.path.join(out, "track"))
+    ships = P.positions(spark, data_dir).join(chosen.select("map_id"), "map_id")
+    files.write_map_csv(ships.select("map_id", "ts", "lat", "lng", "depth_m"), os.path.join(out, "position"))
+    return grid
+
+
+def depth_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every gridded-depth request published as files; returns the cells of all maps."""
+    return publish_depth_maps(spark, data_dir, work_dir(spark, "depth-maps"))
+
+
+def publish_parameter_maps(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Write each parameter map's points and extent as JSON; returns the points of all maps."""
+    pts = P.map_points(spark, data_dir)
+    files.export_points_json(pts, M.map_extent(pts), out)
+    return pts
+
+
+def parameter_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every parameter request published as files; returns the points of all maps."""
+    return publish_parameter_maps(spark, data_dir, work_dir(spark, "parameter-maps"))
 
 
 def export_points_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,15 +301,17 @@ def maintain_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- contour maps
 
 def publish_contour_maps(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """Parameter maps to image layers: classed raster, contour lines and projected overlays.
+    """Map requests to image layers: classed raster, contour lines and projected overlays.
+
+    Parameter maps are drawn from their points, depth maps from their grid cells.
 
     Writes ``out/raster``, ``out/contours`` and ``out/overlays``, one folder per
     map each, and returns how many rows each map's layers hold.
     """
     req = P.requests(spark, data_dir)
-    pts = P.parameter_map(spark, data_dir)
+    cells = P.depth_map(spark, data_dir).select("map_id", F.col("max_ts").alias("ts"), "lat", "lng", F.col("mean_depth_m").alias("value"))
     checkpoint_root(spark)
-    pts = pts.checkpoint()
+    pts = P.parameter_map(spark, data_dir).unionByName(cells).checkpoint()
     bins = M.bin_points(pts, 300, 200)
     ext = M.map_extent(pts)
     raster = G.interpolate_surface(
@@ -295,7 +327,7 @@ def publish_contour_maps(spark: SparkSession, data_dir: str, out: str) -> DataFr
     classes = G.classify_surface(surface.select("map_id", "ix", "iy", "z"), req)
     ranges = ext.join(req.select("map_id", "zmin", "zmax"), "map_id")
     contours = G.contour_segments(raster, G.level_steps(ranges, n=15))
-    overlays = G.project_layers(ext, req, pts, P.positions(spark, data_dir), table(spark, data_dir, "poi_marks"))
+    overlays = G.project_layers(ext, req, pts.where(F.col("ts").isNotNull()), P.positions(spark, data_dir), table(spark, data_dir, "poi_marks"))
     layers = {
         "raster": surface.join(classes, ["map_id", "ix", "iy"]),
         "contours": contours,
@@ -303,7 +335,7 @@ def publish_contour_maps(spark: SparkSession, data_dir: str, out: str) -> DataFr
     }
     counts = None
     for name, df in layers.items():
-        df.write.mode("overwrite").partitionBy("map_id").parquet(os.path.join(out, name))
+        df.write.partitionBy("map_id").parquet(os.path.join(out, name))
         c = spark.read.parquet(os.path.join(out, name)).groupBy("map_id").agg(F.count("*").alias("n_rows"))
         c = c.withColumn("layer", F.lit(name))
         counts = c if counts is None else counts.unionByName(c)
@@ -311,5 +343,5 @@ def publish_contour_maps(spark: SparkSession, data_dir: str, out: str) -> DataFr
 
 
 def contour_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every parameter map published as image layers; rows per map and layer."""
+    """Every map request with data published as image layers; rows per map and layer."""
     return publish_contour_maps(spark, data_dir, work_dir(spark, "contour-maps"))

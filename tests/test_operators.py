@@ -416,3 +416,17 @@ def test_republished_version_leaves_the_old_edition(spark, tmp_path):
     assert before.count() == 3
     assert store.read_current(spark, root).count() == 2
     assert store.read_versions(spark, root).count() == 7
+
+
+def test_cruise_distance_is_the_length_of_its_track(spark):
+    from keelson.operators.cruises import cruise_report
+
+    # One degree north, a second without a position, one degree back, then a new cruise.
+    rows = [(0, 43.0), (1, 44.0), (2, None), (3, 43.0), (9000, 10.0)]
+    nav = spark.createDataFrame([(1, s, lat, -87.0) for s, lat in rows], "vessel_id LONG, s LONG, lat DOUBLE, lng DOUBLE")
+    nav = nav.select("vessel_id", F.timestamp_seconds("s").alias("ts"), "lat", "lng")
+    none = nav.limit(0).select(
+        "vessel_id", "ts", *(F.lit(None).cast("double").alias(c) for c in ("heading_deg", "angle_deg", "speed_kn", "depth_m"))
+    )
+    got = [(r.n, round(r.distance_km, 2), r.n_wind) for r in cruise_report(nav, none, none, none, none).orderBy("cruise_start").collect()]
+    assert got == [(4, 222.39, 0), (1, 0.0, 0)]

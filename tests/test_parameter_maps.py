@@ -168,3 +168,41 @@ def test_exports_keep_every_point_in_their_formats(spark, small_dir, points):
         lines = kml.loc[map_id, "coordinates"].split("\n")
         assert kml.loc[map_id, "n_points"] == n == len(lines)
         assert all(len(line.split(",")) == 3 and line.endswith(",0") for line in lines)
+
+
+def test_published_maps_leave_their_files(spark, odd_dir, tmp_path):
+    from keelson.plans import jobs
+    from keelson.sources import files
+
+    grid = jobs.publish_depth_maps(spark, odd_dir, str(tmp_path / "depth"))
+    assert grid.count() == files.read_delimited(spark, str(tmp_path / "depth" / "grid")).count() > 0
+    maps = {r.map_id for r in grid.select("map_id").distinct().collect()}
+    ships = spark.read.option("header", "true").csv(str(tmp_path / "depth" / "position"))
+    assert maps <= {r.map_id for r in ships.collect()}
+    pts = jobs.publish_parameter_maps(spark, odd_dir, str(tmp_path / "parameter"))
+    assert pts.count() == files.read_points_json(spark, str(tmp_path / "parameter")).count() > 0
+
+
+def test_rejected_lines_are_kept(spark, tmp_path):
+    from keelson.plans import jobs
+    from keelson.sources import files
+
+    raw = spark.createDataFrame([(1, 1, "nav", None, "no sentence"), (2, 1, "nav", None, "")],
+                                "seq LONG, vessel_id LONG, feed STRING, recv_ts TIMESTAMP, line STRING")
+    assert jobs.frame_log(raw, str(tmp_path / "quarantine")).count() == 2
+    kept = spark.read.parquet(str(tmp_path / "quarantine")).orderBy("seq").collect()
+    assert [(r.line, r.reject_reason) for r in kept] == [("no sentence", "no_dollar"), ("", "empty")]
+    folder = tmp_path / "csv" / "vessel_id=1"
+    folder.mkdir(parents=True)
+    # One good row and one with a broken time.
+    (folder / "a.csv").write_text("2024-6-1 1:2:3" + ",1" * 13 + "," * 24 + "\nyesterday" + ",1" * 13 + "," * 24 + "\n")
+    assert files.load_track_files(spark, str(tmp_path / "csv"), str(tmp_path / "rejects")).count() == 1
+    assert spark.read.parquet(str(tmp_path / "rejects")).first()["line"].startswith("yesterday")
+
+
+def test_every_map_with_data_is_contoured(spark, odd_dir):
+    from keelson.plans import jobs, mapping
+
+    layers = {(r.map_id, r.layer) for r in jobs.contour_map(spark, odd_dir).collect()}
+    cells = mapping.depth_map(spark, odd_dir).groupBy("map_id").count().where("count > 100").collect()
+    assert cells and all((r.map_id, "raster") in layers for r in cells)
