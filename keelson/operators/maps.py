@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.series import chunk_of, running_count, running_last
-from keelson.operators.track import track_seconds
 
 # Default half-size of a ship-relative box, degrees: latitude, longitude.
 DEFAULT_HALF_LAT = 0.005
@@ -404,8 +403,3 @@ def bin_points(points: DataFrame, nx: int = 300, ny: int = 200) -> DataFrame:
         "n",
         "mean_value",
     )
-
-
-def track_rows(nav: DataFrame) -> DataFrame:
-    """Stored seconds of every vessel, lowest ``rec_id`` per second."""
-    return track_seconds(nav)

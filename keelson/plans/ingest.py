@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from keelson.operators import sensors
 from keelson.operators import sentences as S
-from keelson.operators.track import assemble_track
 from keelson.session import prepare
 from keelson.sources.tables import table
 
@@ -77,22 +76,6 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.feed_outages(raw_lines(spark, data_dir), timeout_s=30.0)
 
 
-def nav_track_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Navigation rows assembled from the nav and capture feeds (no writes)."""
-    raw = raw_lines(spark, data_dir).where(F.col("feed").isin("nav", "capture"))
-    return assemble_track(S.accepted(raw)).drop("seq")
-
-
-def heading_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-second gyro sample counts and circular mean headings."""
-    return sensors.heading_mean(sensors.heading_samples(accepted_lines(spark, data_dir), "gyro"))
-
-
-def wind_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-second wind sample counts, weighted direction and vector mean speed."""
-    return sensors.wind_vector_mean(sensors.wind_samples(accepted_lines(spark, data_dir), "wind"))
-
-
 def wind_gust_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.wind_gust_summary(sensors.wind_samples(accepted_lines(spark, data_dir), "wind"))
 
