@@ -209,9 +209,8 @@ def cut(text: bytes, spans: Iterable[dict], length: int) -> tuple[bytes, int]:
     return b"".join(kept) + text[at:], runs
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Rows with one id and one text share a key; ids that repeat with other texts stay apart."""
-    return docs.withColumn("doc", F.xxhash64("doc_id", "text"))
+#: Rows with one id and one text share a key; ids that repeat with other texts stay apart.
+KEY = ("doc_id", "text")
 
 
 def repeat_digests(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -233,7 +232,7 @@ def repeat_digests(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 kinds = [pa.int64()] * 4 + [pa.string()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
-    keyed = _keyed(docs.select("doc_id", "text"))
+    keyed = docs.select("doc_id", "text").withColumn("doc", F.xxhash64(*KEY))
     spans = repeated_spans(keyed.select("doc", "text"), length)
     return keyed.join(spans, "doc", "left").select("doc_id", "text", "spans").mapInArrow(
         digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
@@ -250,9 +249,11 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def remaining(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([cut(t.encode(), s, length)[0].decode(errors="ignore") for t, s in zip(texts, spans)])
 
-    keyed = _keyed(docs.select(F.struct("*").alias("_row"), "doc_id", "text"))
-    spans = repeated_spans(keyed.select("doc", "text"), length)
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(remaining(F.coalesce("text", F.lit("")), F.coalesce("spans", F.array())))
+    # The text travels once, inside its row.
+    keyed = docs.select(F.xxhash64(*KEY).alias("doc"), F.struct("*").alias("_row"))
+    whole = F.col("_row").getField("text")
+    spans = repeated_spans(keyed.select("doc", whole.alias("text")), length)
+    text = F.when(F.col("spans").isNull(), whole).otherwise(remaining(F.coalesce(whole, F.lit("")), F.coalesce("spans", F.array())))
     columns = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
     return keyed.join(spans, "doc", "left").withColumn("_text", text).select(
         *(columns.get(c, F.col("_row").getField(c)).alias(c) for c in docs.columns)
