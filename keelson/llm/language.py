@@ -139,8 +139,14 @@ def training_windows(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, list[
             )
 
     # Which documents to read is settled on the short columns; their texts follow.
+    known = stored(labelled.where("lang is not null").select("doc_id", "lang"), "labelled-ids")
+    # About twice the wanted ids pass the hash test, so ranking a language stays small however large it is.  The
+    # network has an output for every language, so their table is small.
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
+    place = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    drawn = known.join(F.broadcast(sizes), "lang").where(place <= 2.0 * TRAIN_DOCUMENTS / F.col("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = labelled.where("lang is not null").select("doc_id", "lang").withColumn("rank", rank).where(F.col("rank") <= TRAIN_DOCUMENTS)
+    chosen = drawn.withColumn("rank", rank).where(F.col("rank") <= TRAIN_DOCUMENTS)
     rows = (
         labelled.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").where("lang is not null").select("doc_id", "text", "lang")
         .mapInArrow(cut, "doc_id long, lang string, window binary").orderBy("doc_id", "lang", "window").collect()
