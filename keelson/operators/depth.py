@@ -419,27 +419,37 @@ def thin_flat_runs(segments: DataFrame, min_step: float = 0.4, chunk_s: int = 86
     )
 
 
-def sigma_trim(values: DataFrame, k: float = 10.0, passes: int = 10) -> DataFrame:
-    """Drop depths more than ``k`` sample deviations from their vessel-day mean, repeatedly.
+def trim_outliers(rows: DataFrame, keys: list[str], value: str, k: float = 10.0, passes: int = 10) -> DataFrame:
+    """Drop rows more than ``k`` sample deviations from the mean of their group, repeatedly.
 
-    Each pass is one aggregation and one join over the rows still kept; a
-    group whose pass drops nothing keeps its statistics, so later passes
-    leave it unchanged and the loop stops as soon as a pass drops nothing.
+    Rows are stored once; from pass to pass only each group's limits move.  The
+    loop ends early once a pass drops nothing.  Rows without a value go.
     """
-    cur = values.withColumn("_day", F.to_date("ts")).withColumn("_d", F.col("depth_m").cast("double"))
-    checkpoint_root(values.sparkSession)
-    cur = cur.checkpoint()
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint()
+    inside = F.col(value).cast("double").between(F.col("_low"), F.col("_high"))
+    limits = rows.select(*keys).distinct().select(
+        *keys, F.lit(float("-inf")).alias("_low"), F.lit(float("inf")).alias("_high")
+    )
+    before = None
     for _ in range(passes):
-        stats = cur.groupBy("vessel_id", "_day").agg(
-            F.avg("_d").alias("_m"), F.stddev_samp("_d").alias("_sd")
-        )
-        judged = cur.join(stats, ["vessel_id", "_day"])
-        out = F.col("_sd").isNotNull() & (F.col("_sd") > 0) & (
-            F.abs(F.col("_d") - F.col("_m")) > k * F.col("_sd")
+        d = F.col(value).cast("double")
+        stats = rows.join(limits, keys).where(inside).groupBy(*keys, "_low", "_high").agg(
+            F.avg(d).alias("_m"), F.stddev_samp(d).alias("_sd"), F.count("*").alias("_n")
         )
-        nxt = judged.where(~out).select(*cur.columns).checkpoint()
-        if nxt.count() == cur.count():
-            cur = nxt
+        # Groups without a spread keep the limits they have.
+        reach = F.when(F.col("_sd") > 0, k * F.col("_sd"))
+        stats = stats.select(
+            *keys, F.greatest("_low", F.col("_m") - reach).alias("_low"), F.least("_high", F.col("_m") + reach).alias("_high"), "_n"
+        ).checkpoint()
+        limits, n = stats.drop("_n"), stats.agg(F.sum("_n")).first()[0]
+        if n == before:
             break
-        cur = nxt
-    return cur.select("vessel_id", "ts", "depth_m")
+        before = n
+    return rows.join(limits, keys).where(inside).select(*rows.columns)
+
+
+def sigma_trim(values: DataFrame, k: float = 10.0, passes: int = 10) -> DataFrame:
+    """Drop depths more than ``k`` sample deviations from their vessel-day mean, repeatedly."""
+    days = values.select("vessel_id", "ts", "depth_m", F.to_date("ts").alias("_day"))
+    return trim_outliers(days, ["vessel_id", "_day"], "depth_m", k, passes).drop("_day")

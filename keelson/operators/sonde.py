@@ -2,8 +2,8 @@
 
 A navigation row's ``sonde`` map holds reading text by slot number; the
 row's ``layout_id`` says which channel each slot carries.  Layouts (a few
-rows) and channel names (a few dozen) are dimension tables, broadcast to the
-joins that use them after a bounded count confirms their size.
+rows) and channel names (a few dozen) are dimension tables; Spark broadcasts them
+where their measured size allows.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.functions.dims import broadcast_if_small
 from keelson.functions.series import chunk_of, running_last
 from keelson.functions.text import plain_double, strip_ws
 
@@ -39,7 +38,7 @@ def sonde_readings(nav: DataFrame, layouts: DataFrame, fields: DataFrame) -> Dat
     entries = nav.where(F.col("sonde").isNotNull()).select(
         "rec_id", "vessel_id", "ts", "layout_id", F.explode("sonde").alias("slot", "text")
     )
-    dim = broadcast_if_small(layout_slots(layouts).join(field_names(fields), "field_id", "left"))
+    dim = layout_slots(layouts).join(field_names(fields), "field_id", "left")
     named = entries.join(dim, ["layout_id", "slot"], "left")
     return named.select(
         "rec_id",
@@ -95,8 +94,8 @@ def first_row_from(requests: DataFrame, nav: DataFrame, at: str = "start_ts", ch
 def channel_labels(requests: DataFrame, nav: DataFrame, layouts: DataFrame, fields: DataFrame) -> DataFrame:
     """Per request, the channels of the layout in force at its start, with trimmed names."""
     first = first_row_from(requests, nav, "start_ts").where(F.col("layout_id").isNotNull())
-    dim = broadcast_if_small(layout_slots(layouts).where(F.col("field_id") > 0))
-    named = first.join(dim, "layout_id").join(broadcast_if_small(field_names(fields)), "field_id", "left")
+    dim = layout_slots(layouts).where(F.col("field_id") > 0)
+    named = first.join(dim, "layout_id").join(field_names(fields), "field_id", "left")
     return named.select("map_id", "slot", "layout_id", "field_id", "description")
 
 

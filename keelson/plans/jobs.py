@@ -300,6 +300,33 @@ def maintain_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- contour maps
 
+def publish_depth_contours(grid: DataFrame, requests: DataFrame, out: str) -> DataFrame:
+    """Depth-map cells (``map_id, lng, lat, mean_depth_m``) to an interpolated surface per map.
+
+    Cells far from their map's mean are left out.  Writes ``out/contours`` and
+    ``out/classes``, one folder per map each, and returns the 300 by 300 nodes
+    of every map whose cells span a triangle; nodes outside the cells' hull
+    have no depth.
+    """
+    cells = grid.select("map_id", F.col("lng").cast("double").alias("lng"), F.col("lat").cast("double").alias("lat"),
+                        F.col("mean_depth_m").alias("value"))
+    pts = D.trim_outliers(cells, ["map_id"], "value").checkpoint()
+    mesh = G.triangulate_survey(pts.withColumnRenamed("value", "mean_value")).checkpoint()
+    extent = M.map_extent(pts).join(mesh.select("map_id").distinct(), "map_id", "left_semi")
+    raster = G.interpolate_surface(mesh, extent, 300, 300).checkpoint()
+    steps = G.level_steps(extent.join(requests.select("map_id", "zmin", "zmax"), "map_id"))
+    G.contour_segments(raster, steps).write.partitionBy("map_id").parquet(os.path.join(out, "contours"))
+    surface = raster.where(F.col("z").isNotNull()).select("map_id", "ix", "iy", "z")
+    G.classify_surface(surface, requests).write.partitionBy("map_id").parquet(os.path.join(out, "classes"))
+    return raster.select("map_id", "ix", "iy", "lng", "lat", F.col("z").alias("depth_m"))
+
+
+def depth_contour_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every gridded-depth request drawn as a depth surface with contour lines and colour classes."""
+    out = work_dir(spark, "depth-contours")
+    return publish_depth_contours(P.depth_map(spark, data_dir), P.requests(spark, data_dir), out)
+
+
 def publish_contour_maps(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """Map requests to image layers: classed raster, contour lines and projected overlays.
 

@@ -51,30 +51,24 @@ def append_new(incoming: DataFrame, target: str, keys: list[str], order: str) ->
 
     The target is Parquet partitioned by ``day`` (UTC date of ``ts``); only
     the days present in ``incoming`` are read for the anti-join.  Running it
-    again with the same input appends nothing.
+    again with the same input appends nothing, also after a run that broke off.
     """
     spark = incoming.sparkSession
-    # The incoming rows are computed once, into a staging folder; the day list,
-    # the anti-join and the append all read that copy.
-    stamp = uuid.uuid4().hex[:8]
-    in_dir = f"{target.rstrip('/')}_incoming_{stamp}"
-    incoming.withColumn("day", F.to_date("ts")).write.mode("overwrite").parquet(in_dir)
-    staged = spark.read.parquet(in_dir)
-    if _exists(spark, target):
-        days = [r[0] for r in staged.select("day").distinct().collect()]
-        existing = spark.read.parquet(target).where(F.col("day").isin(days))
-        fresh = new_keys_only(staged, existing, keys, order)
-    else:
-        fresh = new_keys_only(staged, staged.limit(0), keys, order)
-    fresh = fresh.select(*staged.columns)
-    stage_dir = f"{target.rstrip('/')}_staging_{stamp}"
-    fresh.write.mode("overwrite").parquet(stage_dir)
-    staged_rows = spark.read.parquet(stage_dir)
-    n = staged_rows.count()
-    if n:
-        staged_rows.write.mode("append").partitionBy("day").parquet(target)
+    # The incoming rows are computed once; the day list and the anti-join read this copy.
+    stage_dir = f"{target.rstrip('/')}_incoming_{uuid.uuid4().hex[:8]}"
+    incoming.withColumn("day", F.to_date("ts")).write.parquet(stage_dir)
+    staged = spark.read.parquet(stage_dir)
+    days = [r[0] for r in staged.select("day").distinct().collect()]
+    n = 0
+    if days:
+        touched = F.col("day").isin(days)
+        stored = spark.read.parquet(target).where(touched) if _exists(spark, target) else staged.limit(0)
+        before = stored.count()
+        fresh = new_keys_only(staged, stored, keys, order).select(*staged.columns)
+        # Each day's rows meet in one task, or in several where a day is large, so a day gets few files.
+        fresh.hint("rebalance", F.col("day")).write.mode("append").partitionBy("day").parquet(target)
+        n = spark.read.parquet(target).where(touched).count() - before
     _remove_staging(spark, stage_dir)
-    _remove_staging(spark, in_dir)
     return n
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from keelson.functions.text import xor_of_chars
 from keelson.operators import depth as D
-from keelson.sources import store
+from keelson.plans import jobs
+from keelson.sources import files, store
 from keelson.operators import maps as M
 from keelson.operators import sensors
 from keelson.operators import sentences as S
@@ -430,3 +431,58 @@ def test_cruise_distance_is_the_length_of_its_track(spark):
     )
     got = [(r.n, round(r.distance_km, 2), r.n_wind) for r in cruise_report(nav, none, none, none, none).orderBy("cruise_start").collect()]
     assert got == [(4, 222.39, 0), (1, 0.0, 0)]
+
+
+def test_outliers_go_group_by_group(spark):
+    rows = [(g, float(v)) for g in (1, 2) for v in range(200)] + [(1, 1e6), (1, 5000.0), (2, 210.0), (3, 7.0), (3, None)]
+    kept = D.trim_outliers(spark.createDataFrame(rows, "g INT, v DOUBLE"), ["g"], "v").collect()
+    # The second outlier of group 1 shows only once the first has gone.
+    assert sorted(kept) == sorted([(g, float(v)) for g in (1, 2) for v in range(200)] + [(2, 210.0), (3, 7.0)])
+
+
+def test_smoothing_is_the_weighted_mean_of_known_neighbours(spark):
+    rng = random.Random(4)
+    z = {(x, y): None if rng.random() < 0.2 else rng.uniform(0, 9) for x in range(7) for y in range(6)}
+    rows = [(1, x, y, 0.0, 0.0, v) for (x, y), v in z.items()]
+    raster = spark.createDataFrame(rows, "map_id LONG, ix INT, iy INT, lng DOUBLE, lat DOUBLE, z DOUBLE")
+    for r in G.smooth_surface(raster, theta=1.5, radius=2).collect():
+        near = [(np.exp(-((x - r.ix) ** 2 + (y - r.iy) ** 2) / 4.5), v) for (x, y), v in z.items()
+                if v is not None and max(abs(x - r.ix), abs(y - r.iy)) <= 2]
+        want = None if z[r.ix, r.iy] is None else sum(w * v for w, v in near) / sum(w for w, _ in near)
+        assert r.z == (want if want is None else pytest.approx(want))
+
+
+def test_appends_are_whole_once_and_few_files_a_day(spark, tmp_path):
+    target = str(tmp_path / "track")
+    rows = spark.range(0, 4000, numPartitions=8).select(
+        (F.col("id") % 2).alias("vessel_id"), F.timestamp_seconds(F.col("id") % 1000 * 200).alias("ts"), F.col("id").alias("seq"))
+    assert store.append_new(rows.limit(0), target, ["vessel_id", "ts"], "seq") == 0
+    assert store.append_new(rows.where("seq < 500"), target, ["vessel_id", "ts"], "seq") == 500
+    assert store.append_new(rows, target, ["vessel_id", "ts"], "seq") == 500
+    assert store.append_new(rows, target, ["vessel_id", "ts"], "seq") == 0
+    assert sorted(r.seq for r in store.read_keyed(spark, target).collect()) == list(range(1000))
+    assert all(len(list(day.glob("*.parquet"))) <= 2 for day in (tmp_path / "track").glob("day=*"))
+
+
+def test_point_files_in_any_column_order(spark, tmp_path):
+    (tmp_path / "soundings").mkdir()
+    (tmp_path / "tracks").mkdir()
+    (tmp_path / "soundings" / "a.csv").write_text('color,depth,lng,lat\n"#FFFFFF50",3.25,-87.1,43.0000001\n"#FFFFFF50",,-87.1,43\n')
+    (tmp_path / "tracks" / "a.csv").write_text("lat,lng,depth\n43,-87,12\n43,-87,12\n43,x,12\n43\n")
+    loaded = files.load_point_files(spark, *(str(tmp_path / n) for n in ("soundings", "tracks", "rejects")))
+    rows = sorted((r.kind, float(r.lat), float(r.lng), float(r.depth_m), r.color) for r in loaded.collect())
+    assert rows == [("soundings", 43.0000001, -87.1, 3.25, "#FFFFFF50")] + [("track", 43.0, -87.0, 12.0, None)] * 2
+    rejected = sorted(r.line for r in spark.read.parquet(str(tmp_path / "rejects")).collect())
+    assert rejected == ['"#FFFFFF50",,-87.1,43', "43", "43,x,12"]
+
+
+def test_depth_surface_of_a_plane_with_one_wild_cell(spark, tmp_path):
+    cells = [(1, x / 100, y / 100, 5 + x + 2.0 * y) for x in range(15) for y in range(12)] + [(1, 0.055, 0.055, 1e7)]
+    cells += [(2, x / 100, 0.0, 1.0) for x in range(5)]  # a line spans no surface
+    grid = spark.createDataFrame(cells, "map_id LONG, lng DOUBLE, lat DOUBLE, mean_depth_m DOUBLE")
+    requests = spark.createDataFrame([(1, "", None, None), (2, "", None, None)], "map_id LONG, param STRING, zmin DOUBLE, zmax DOUBLE")
+    nodes = jobs.publish_depth_contours(grid, requests, str(tmp_path)).collect()
+    assert {(r.map_id, r.ix, r.iy) for r in nodes} == {(1, x, y) for x in range(300) for y in range(300)}
+    assert all(abs(r.depth_m - (5 + 100 * r.lng + 200 * r.lat)) < 1e-6 for r in nodes if r.depth_m is not None)
+    assert sum(r.depth_m is None for r in nodes) < 1200  # at most the rim, where rounding decides
+    assert spark.read.parquet(str(tmp_path / "contours")).count() and spark.read.parquet(str(tmp_path / "classes")).count()
