@@ -14,8 +14,9 @@ from keelson.llm import language, minhash, packing, quality, repeats
 from keelson.llm.scratch import stored
 from keelson.sources.tables import table
 
-#: Repeated passages are cut from this length on: about fifty short words.
-PASSAGE_BYTES = 300
+#: Repeated passages are cut from this length on, so that none of over fifty words stays:
+#: the shortest runs of 51 words in good prose have 230 bytes.
+PASSAGE_BYTES = 230
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

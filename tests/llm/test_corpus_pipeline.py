@@ -18,6 +18,13 @@ def test_stages_hand_on_whole_documents(spark, docs, small_dir):
     assert packed.select("doc_id").distinct().count() == docs.count()
 
 
+def test_repeated_passages_of_51_short_words_are_cut(spark, small_dir):
+    passage = " ".join(f"{'abcdefgh'[k % 8]}{k:02d}{'x' * (k % 5 < 3)}" for k in range(51))
+    docs = spark.createDataFrame([(1, f"First: {passage}"), (2, f"Second text {passage} ends")], "doc_id long, text string")
+    left = corpus_pipeline.unrepeated_text(spark, docs, small_dir).orderBy("doc_id").collect()
+    assert [r.text for r in left] == ["First:", "Second text ends"]
+
+
 def test_run_packs_full_sequences(spark, small_dir):
     fills = corpus_pipeline.run(spark, small_dir).groupBy("sequence_id").agg(F.sum("length").alias("n"))
     low, high = fills.agg(F.avg("n"), F.max("n")).first()
