@@ -1,10 +1,11 @@
 """Licence scans with a positional index of rare licence words.
 
-The index lists the words of short licence notices with their places.  A document's
-licence words are looked up rarest first: hits that agree on where a notice would
+The index lists the rarer words of short licence notices with their places.  All of
+a document's licence words are looked up: hits that agree on where a notice would
 begin are added up, weighted by inverse document frequency over the corpus.  A
 notice counts when enough of its weight lies in place and its key phrase stands
-in the text.  Fixed phrases are located besides.
+in the text, whatever other licence words the document has.  Fixed phrases are
+located besides.
 
 Everything is built-in column functions: no Python runs on the executors.
 """
@@ -38,8 +39,6 @@ NOTICES = (
 #: Notice words too common in any text to be looked up.
 COMMON = frozenset("0 2 3 4 a and any are by copy charge forms free in is nc of or person sa source subject terms the this to under use v version with without".split())
 MIN_WEIGHT = 0.6
-#: Of a document's licence words, those with at least this share of its highest inverse frequency are looked up.
-RARE_SHARE = 0.5
 
 _NOT_WORD = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _VOCABULARY = sorted({w for _, notice, _ in NOTICES for w in notice.split()} - COMMON | {"cc", "rights", "reserved"})
@@ -110,12 +109,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     aligned = (
         hits.join(index, F.col("word") == F.col("_word"))
         .groupBy("row", "notice", "label", "key", "keys", "full", (F.col("at") - F.col("place")).alias("begin"))
-        .agg(F.sum("weight").alias("sum"), F.max("weight").alias("rarest"))
+        .agg(F.sum("weight").alias("sum"))
     )
-    top = hits.join(index.select("_word", "weight").distinct(), F.col("word") == F.col("_word")).groupBy("row").agg(F.max("weight").alias("top"))
     verified = (
-        aligned.where(F.array_contains("keys", F.col("key")) & (F.col("sum") >= MIN_WEIGHT * F.col("full"))).join(top, "row")
-        .where(F.col("rarest") >= RARE_SHARE * F.col("top"))
+        aligned.where(F.array_contains("keys", F.col("key")) & (F.col("sum") >= MIN_WEIGHT * F.col("full")))
         .groupBy("row").agg(F.collect_set("label").alias("noticed"), F.max(F.least(F.lit(1.0), F.col("sum") / F.col("full"))).alias("weight"))
     )
     none = F.array().cast("array<string>")

@@ -219,6 +219,13 @@ def test_license_phrases_and_notices(spark, docs, empty):
     assert licenses.scan_licenses(docs).count() == docs.count() and licenses.scan_licenses(empty).isEmpty()
 
 
+def test_a_rare_licence_word_does_not_hide_a_common_notice(spark):
+    notice = "Licensed under the Apache License, Version 2.0."
+    rows = [(i, notice) for i in range(400)] + [(400, notice + " Some Affero code is linked."), (401, "Nothing here.")]
+    got = by_id(licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [got[i].labels for i in (0, 400, 401)] == ["apache-2.0", "apache-2.0", ""]
+
+
 def test_fingerprints_of_edits(docs, texts, empty):
     got = by_id(fingerprints.fingerprint_neighbours(docs))
     assert len(got) == len(texts)
