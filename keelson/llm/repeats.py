@@ -9,6 +9,11 @@ column: each round inserts one symbol per text in front of the suffixes sorted s
 far, which gives the next column of their Burrows-Wheeler transform, and carries
 the common prefixes along.  The columns wait in a file that is read once, from the
 last to the first, so memory holds a few numbers per text only.
+
+A core that very many distinct stretches share, such as that of a common footer,
+would put them all into one task.  Their windows are told apart one by one instead,
+by core, place of the core and hash of the whole window, and counted; these keys
+spread over all tasks.
 """
 
 from __future__ import annotations
@@ -27,7 +32,7 @@ from keelson.llm.flat import RangeHash, byte_codes, flat_utf8, text_slices
 from keelson.llm.scratch import stored
 
 LENGTH = 400
-#: Texts sorted together: whole core groups up to about this many.
+#: Texts sorted together: whole core groups up to about this many.  Windows of larger groups are counted.
 COLLECTION = 40_000
 FILE_BLOCK = 4096
 
@@ -162,10 +167,49 @@ def _sorted_columns(length: int):
     return run
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def _windows(length: int):
+    """One row for every window of every stretch."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "piece"):
+                pieces = part.column("piece").to_pylist()
+                counts = np.array([len(p) - length + 1 for p in pieces])
+                hashes = RangeHash(byte_codes(np.frombuffer(b"".join(pieces), dtype=np.uint8))).windows(length)
+                owner = np.repeat(np.arange(len(pieces)), counts)
+                row = np.arange(len(owner))
+                at = row - np.repeat(np.cumsum(counts) - counts, counts)
+                take = pa.array(owner)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part.column("core").take(take), pa.array((part.column("lead").to_numpy()[owner] - at).astype(np.int32)),
+                        # Windows that reach into the next piece are passed over.
+                        pa.array(hashes[row + owner * (length - 1)].view(np.int64)),
+                        part.column("body").take(take), pa.array(at.astype(np.int32)),
+                    ],
+                    ["core", "place", "window", "body", "at"],
+                )
+
+    return run
+
+
+def _counted_windows(pieces: DataFrame, length: int) -> DataFrame:
+    """``body, spans`` of distinct stretches (``core, body, lead, piece``), by counting their windows."""
+    key = ["core", "place", "window"]
+    windows = stored(pieces.mapInArrow(_windows(length), "core long, place int, window long, body long, at int"), "windows")
+    # A window stands once in a stretch at most, so a second row is another stretch.
+    repeated = windows.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    found = windows.join(repeated, key, "left_semi").groupBy("body").agg(F.collect_set("at").alias("at"))
+    after = F.transform("at", lambda i: i + 1)
+    edges = F.array_sort(F.concat(F.array_except("at", after), F.array_except(after, "at")))
+    return found.select("body", edges.alias("spans"))
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH, collection: int = COLLECTION) -> DataFrame:
     """``doc, spans``: byte ranges of ``docs`` (``doc, text``) covered by windows that also start elsewhere.
 
     ``spans`` holds (start, window count) pairs; documents without any are absent.
+    Cores shared by more than ``collection`` distinct stretches are settled by counting.
     """
     stretches = stored(
         docs.mapInArrow(_stretches(length), "doc long, start int, n int, lead int, core long, body long"), "stretches"
@@ -175,17 +219,22 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("doc", "start", "n", "lead"))
         ), "bodies"
     )
-    shared = bodies.groupBy("core").agg(F.count("*").alias("variants")).where("variants > 1").select("core")
+    shared = stored(bodies.groupBy("core").agg(F.count("*").alias("variants")).where("variants > 1"), "shared-cores")
     whole = bodies.where("copies > 1").select("body", F.array(F.lit(0), F.col("n")).alias("spans"))
-    pieces = (
-        bodies.join(shared, "core").join(docs.withColumnRenamed("doc", "_doc"), F.col("doc") == F.col("_doc"))
-        .select("core", "body", "lead", "copies", F.expr(f"substring(cast(text as binary), start + 1, n + {length - 1})").alias("piece"))
-    )
-    sorted_out = (
-        pieces.select("core", "body", "lead", "piece").repartition("core").sortWithinPartitions("core")
-        .mapInArrow(_sorted_columns(length), "body long, spans array<int>")
+
+    def pieces(cores: DataFrame) -> DataFrame:
+        return (
+            bodies.join(cores, "core").join(docs.withColumnRenamed("doc", "_doc"), F.col("doc") == F.col("_doc"))
+            .select("core", "body", "lead", F.expr(f"substring(cast(text as binary), start + 1, n + {length - 1})").alias("piece"))
+        )
+
+    small, large = shared.where(F.col("variants") <= collection), shared.where(F.col("variants") > collection)
+    settled_parts = (
+        pieces(small).repartition("core").sortWithinPartitions("core").mapInArrow(_sorted_columns(length), "body long, spans array<int>")
     )
-    partly = sorted_out.where(F.size("spans") > 0).join(whole.select("body"), "body", "left_anti")
+    if not large.isEmpty():
+        settled_parts = settled_parts.union(_counted_windows(pieces(large), length))
+    partly = settled_parts.where(F.size("spans") > 0).join(whole.select("body"), "body", "left_anti")
     settled = stored(whole.union(partly).dropDuplicates(["body"]), "repeated-bodies").withColumnRenamed("body", "_body")
     pair = F.transform(
         F.sequence(F.lit(0), F.size("spans") - 2, F.lit(2)),

@@ -153,6 +153,21 @@ def test_repeats_match_every_window_compared(docs, texts, length):
         assert got[i].kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_a_core_shared_by_many_is_counted_with_the_same_result(spark):
+    # Made-up texts that share a footer shorter than the passage length; some of them share more.
+    rng = random.Random(8)
+    noise = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    footer, before, after = noise(90), noise(30), noise(30)
+    rows = [(i, noise(60) + (before[i % 30:] if i % 3 else "") + footer + (after[:i % 31] if i % 2 else "") + noise(60)) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc long, text string")
+    count = Counter(t[i:i + 100] for _, t in rows for i in range(len(t) - 99))
+    want = {i: w for i, t in rows if (w := {k for k in range(len(t) - 99) if count[t[k:k + 100]] > 1})}
+    for collection in (5, 40_000):
+        spans = {r.doc: r.spans for r in repeats.repeated_spans(docs, 100, collection).collect()}
+        assert {i: {k for s in own for k in range(s.start, s.start + s.n)} for i, own in spans.items()} == want
+    assert 0 < len(want) < len(rows)
+
+
 def test_cut_texts_keep_rows_and_columns(docs, empty):
     out = repeats.without_repeats(docs, 40)
     assert out.columns == docs.columns and out.count() == docs.count()
