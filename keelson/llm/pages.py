@@ -6,14 +6,18 @@ calling it boilerplate; these are the capacities to the two terminals of a flow
 network.  Edges between neighbouring blocks, stronger the closer they stand in the
 document tree, make it costly to label them differently.  The minimum cut gives the
 labelling of least total cost.
+
+Page wrappers often carry class names such as ``has-sidebar``.  A boilerplate name
+on an element that holds most of the page's text therefore only counts if there is
+content outside that element.
 """
 
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html import unescape
 
 import pyarrow as pa
@@ -47,6 +51,8 @@ NAME_WEIGHTS = dict.fromkeys(
 ) | dict.fromkeys("article body content entry main post story text".split(), 1.5)
 LINK_WEIGHT, LENGTH_WEIGHT, BIAS = -4.0, 1.5, 0.4
 NEIGHBOUR, SAME_PARENT = 0.6, 1.2
+#: Share of the text that must be content outside an element for the page to have content there.
+OUTSIDE = 0.1
 
 
 @dataclass
@@ -54,12 +60,14 @@ class Block:
     text: str
     path: tuple[int, ...]  # numbers of the open elements, outermost first
     gain: float  # classifier score, above zero for content
+    named: dict[int, float] = field(default_factory=dict)  # open elements with a boilerplate name, and its weight in the gain
 
 
 def page_blocks(html: str) -> list[Block]:
     """Text blocks of a page in order; markup may be unclosed, misnested or cut off."""
     blocks: list[Block] = []
     opened: list[tuple[str, int, float]] = []  # tag, number, weight
+    named: dict[int, float] = {}  # weights of boilerplate names by element number
     parts: list[str] = []
     linked, unseen, count, at = 0, 0, 0, 0
 
@@ -68,7 +76,7 @@ def page_blocks(html: str) -> list[Block]:
         text = " ".join(unescape("".join(parts)).split())
         if text:
             gain = BIAS + sum(w for _, _, w in opened) + LINK_WEIGHT * min(1.0, linked / len(text)) + LENGTH_WEIGHT * min(1.0, len(text) / 80)
-            blocks.append(Block(text, tuple(n for t, n, _ in opened if t not in INLINE), gain))
+            blocks.append(Block(text, tuple(n for t, n, _ in opened if t not in INLINE), gain, {n: named[n] for _, n, _ in opened if n in named}))
         parts.clear()
         linked = 0
 
@@ -106,7 +114,10 @@ def page_blocks(html: str) -> list[Block]:
                     break
         count += 1
         names = {w for m in _NAMES.finditer(attributes) for w in _WORDS.findall((m[1] or m[2] or m[3] or "").lower())} if attributes else ()
-        opened.append((tag, count, TAG_WEIGHTS.get(tag, 0.0) + min([0.0, *(NAME_WEIGHTS.get(w, 0.0) for w in names)]) + max([0.0, *(NAME_WEIGHTS.get(w, 0.0) for w in names)])))
+        low, high = (pick([0.0, *(NAME_WEIGHTS.get(w, 0.0) for w in names)]) for pick in (min, max))
+        if low:
+            named[count] = low
+        opened.append((tag, count, TAG_WEIGHTS.get(tag, 0.0) + low + high))
         if tag in UNSEEN:
             unseen += 1
             if tag in ("script", "style", "title", "textarea"):
@@ -115,9 +126,25 @@ def page_blocks(html: str) -> list[Block]:
                 at = end.start() if end else len(html)
     take(html[at:])
     close_block()
+    clear_wrappers(blocks)
     return blocks
 
 
+def clear_wrappers(blocks: list[Block]) -> None:
+    """Take boilerplate names of elements around the page's main part out of the blocks' gains."""
+    # Text that would be content but for such names.
+    held, total = Counter(), 0
+    for block in blocks:
+        if block.gain > sum(block.named.values()):
+            total += len(block.text)
+            held.update(dict.fromkeys(block.named, len(block.text)))
+    # Elements that hold over half of it stand inside each other; the outermost has the lowest number.
+    for number in sorted(n for n, size in held.items() if 2 * size > total):
+        if sum(len(b.text) for b in blocks if b.gain > 0 and number not in b.named) < OUTSIDE * total:
+            for block in blocks:
+                block.gain -= block.named.pop(number, 0.0)
+
+
 def smoothness(blocks: list[Block]) -> list[tuple[int, int, float]]:
     """Edges between neighbours in page order, and between successive blocks of one parent."""
     edges, last = [], {}

@@ -121,6 +121,19 @@ def test_main_text_of_a_page(spark):
     assert [got[k].text for k in (2, 3, 4)] == ["", "", ""] and got[1].n_chars == len(got[1].text)
 
 
+@pytest.mark.parametrize("wrapper", ["<body class='has-sidebar'>", "<body class='no-comments'><div id=page class='with-sidebar social'>"])
+def test_boilerplate_names_on_page_wrappers_do_not_hide_the_article(wrapper):
+    # A made-up page whose comments are longer than its article.
+    story = "The boat left the harbour at dawn and came back with a full set of soundings."
+    comment = "I have been reading this site for many years and I always enjoy the reports."
+    html = (
+        f"<html>{wrapper}<p>Skip to content</p><nav><a href=/>Home</a></nav><article><h1>Survey</h1><p>{story}<p>{story}</article>"
+        f"<div class=sidebar><p>{comment}</div><div class=comments>{f'<p>{comment}' * 5}</div><footer>The owners of this site</footer>"
+    )
+    text = pages.main_text(html)
+    assert f"Survey\n{story}\n{story}" in text and comment not in text and "owners" not in text
+
+
 def test_bpe_equals_the_library(docs, texts, empty):
     library = Tokenizer.from_file(WORD_ENDS)
     got = by_id(bpe.encoding_digests(docs, WORD_ENDS))
