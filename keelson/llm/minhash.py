@@ -209,6 +209,21 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = THRES
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without the later members of near-duplicate groups, with their own columns."""
-    later = stored(near_duplicate_classes(docs).where("not kept").select(F.col("doc_id").alias("_later")).distinct(), "later-copies")
-    return docs.join(later, docs["doc_id"] == later["_later"], "left_anti")
+    """The rows of ``docs`` without the later members of near-duplicate groups, with their own columns.
+
+    Rows without an id, or whose id occurs again, are told apart by their texts and
+    come after all others; of rows with one id and one text, one stays.
+    """
+    shared = stored(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null").select(F.col("doc_id").alias("_shared")), "shared-ids")
+    plain = shared.isEmpty()
+    if plain:
+        rows = docs.withColumn("_node", F.col("doc_id"))
+    else:
+        by_text = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(1 << 62)
+        rows = docs.join(shared, F.col("doc_id").eqNullSafe(F.col("_shared")), "left_semi").withColumn("_node", by_text).unionByName(
+            docs.join(shared, F.col("doc_id").eqNullSafe(F.col("_shared")), "left_anti").withColumn("_node", F.col("doc_id"))
+        )
+    classes = near_duplicate_classes(rows.select(F.col("_node").alias("doc_id"), "text"))
+    later = stored(classes.where("not kept").select(F.col("doc_id").alias("_later")).distinct(), "later-copies")
+    kept = rows.join(later, F.col("_node") == F.col("_later"), "left_anti")
+    return (kept if plain else kept.dropDuplicates(["_node"])).drop("_node")

@@ -201,6 +201,13 @@ def test_near_duplicates_match_all_pairs(docs, texts, empty):
     assert minhash.keep_first(docs).columns == docs.columns and minhash.keep_first(empty).isEmpty()
 
 
+def test_keep_first_tells_rows_with_one_id_apart(spark):
+    a, b, c = (" ".join(f"{x}{k}" for k in range(30)) for x in "abc")
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, a), (None, "only here"), (None, "only here")]
+    kept = minhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id or 0), r.text) for r in kept) == [(0, "only here"), (1, a), (2, b), (3, c)]
+
+
 def test_a_large_group_of_variants_stays_one_component(spark):
     # Made-up copies that each change other words, so few of them resemble the first one most.
     rng = random.Random(2)
