@@ -90,7 +90,14 @@ def _band_keys(minima: np.ndarray) -> np.ndarray:
 
 
 def _packed_bits(minima: np.ndarray) -> np.ndarray:
-    """The low bits of all minima, 32 to a long."""
+    """Two bits of every minimum, 32 to a long.
+
+    Low bits of a minimum depend on low bits of its shingle only, so all bits are
+    mixed first; otherwise those of small sets agree too seldom or too often.
+    """
+    minima = (minima ^ (minima >> np.uint32(16))) * np.uint32(0x85EBCA6B)
+    minima = (minima ^ (minima >> np.uint32(13))) * np.uint32(0xC2B2AE35)
+    minima ^= minima >> np.uint32(16)
     low = (minima & np.uint32((1 << BITS) - 1)).astype(np.uint64).reshape(len(minima), -1, 64 // BITS)
     return np.bitwise_or.reduce(low << np.arange(0, 64, BITS, dtype=np.uint64), axis=2)
 

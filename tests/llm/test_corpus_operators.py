@@ -201,6 +201,14 @@ def test_near_duplicates_match_all_pairs(docs, texts, empty):
     assert minhash.keep_first(docs).columns == docs.columns and minhash.keep_first(empty).isEmpty()
 
 
+def test_signatures_of_small_sets_pass_at_the_threshold(spark):
+    hashes = np.random.default_rng(6).integers(0, 1 << 63, 1500, dtype=np.uint64)
+    whole = minhash._packed_bits(minhash._minima(hashes, np.arange(0, 1500, 5), minhash.LONG)).view(np.int64)
+    part = minhash._packed_bits(minhash._minima(np.delete(hashes, np.s_[::5]), np.arange(0, 1200, 4), minhash.LONG)).view(np.int64)
+    pairs = spark.createDataFrame(list(zip(whole.tolist(), part.tolist())), "a array<long>, b array<long>")
+    assert pairs.where(~minhash.may_reach(80, F.col("a"), F.col("b"), minhash.LONG)).isEmpty()
+
+
 def test_keep_first_tells_rows_with_one_id_apart(spark):
     a, b, c = (" ".join(f"{x}{k}" for k in range(30)) for x in "abc")
     rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, a), (None, "only here"), (None, "only here")]
