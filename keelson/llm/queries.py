@@ -31,8 +31,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fingerprints_of_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint of every document, of an edited copy, and their likeness to it and to the next document."""
-    return fingerprints.fingerprint_neighbours(table(spark, data_dir, "documents"))
+    """Fingerprint (in hex) of every document, of an edited copy, and their likeness to it and to the next document."""
+    found = fingerprints.fingerprint_neighbours(table(spark, data_dir, "documents"))
+    return found.withColumns({c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")})
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

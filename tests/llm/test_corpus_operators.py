@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from keelson.llm import bpe, fingerprints, language, licenses, minhash, packing, pages, quality, repeats, shards
+from keelson.llm import bpe, fingerprints, language, licenses, minhash, packing, pages, quality, queries, repeats, shards
 from keelson.llm.scratch import scratch_path
 
 BYTE_LEVEL = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -283,6 +283,13 @@ def test_fingerprints_of_edits(docs, texts, empty):
     assert fingerprints.fingerprint_neighbours(empty).isEmpty()
 
 
+def test_stored_fingerprints_are_hex_text(spark, small_dir):
+    row = queries.fingerprints_of_edits(spark, small_dir).where("doc_id = 1").first()
+    text = spark.read.parquet(os.path.join(small_dir, "documents.parquet")).where("doc_id = 1").first().text
+    assert row.fingerprint == fingerprints.sketches([text or ""])[0].tobytes().hex()
+    assert isinstance(row.edited_fingerprint, str)
+
+
 def test_sketches_merge_and_estimate(texts):
     long = max((t or "" for t in texts), key=len).split()
     whole, head, tail = fingerprints.sketches([" ".join(x) for x in (long, long[:2004], long[2000:])])
