@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import bpe, fingerprints, language, licenses, minhash, packing, pages, quality, repeats, shards
+from keelson.llm import audit, bpe, fingerprints, language, licenses, minhash, packing, pages, quality, repeats, resampling, shards, windows
 from keelson.sources.tables import table
 
 def _tokenizer(name: str) -> str:
@@ -67,3 +67,19 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return pages.extract_main_text(table(spark, data_dir, "pages"))
+
+
+def target_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight, score and rank of every document in a draw of a quarter that resembles the benchmark texts."""
+    return resampling.importance_scores(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes at every step of every filter order, by language."""
+    return audit.filter_audit(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def token_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed online into sequences of 2,048 tokens, with a checksum of each piece."""
+    packed = windows.pack_online(table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
