@@ -197,6 +197,36 @@ def gate_chunks(
     return verdicts, chunk_exits
 
 
+def rewalk_gate(points: DataFrame, touched: DataFrame, known: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Gate only the chunks that changed rows can affect.
+
+    ``points`` come from ``gate_points`` and hold all rows so far; ``touched``
+    (``vessel_id, _chunk``) names the chunks with new rows; ``known`` has every
+    earlier chunk's ``entry_state`` and ``exit_state``.  Touched chunks are walked
+    from the exit of the chunk before; a later chunk follows only if it was
+    entered with another state, so the walk ends where states agree again.
+    Returns verdicts and states of the walked chunks.
+    """
+    checkpoint_root(points.sparkSession)
+    key = ["vessel_id", "_chunk"]
+    states = touched.select(*key, F.lit(None).cast("string").alias("entry_state"), F.lit(None).cast("string").alias("exit_state"))
+    if known is not None:
+        of_vessels = known.join(touched.select("vessel_id").distinct(), "vessel_id", "left_semi").join(touched, key, "left_anti")
+        states = states.unionByName(of_vessels.select(*states.columns))
+    states, walked = states.checkpoint(), None
+    before = F.lag("exit_state").over(Window.partitionBy("vessel_id").orderBy("_chunk"))
+    while True:
+        proposed = states.select(*key, "entry_state", F.coalesce(before, F.lit(EMPTY_STATE)).alias("_entry"))
+        todo = proposed.where(~F.col("_entry").eqNullSafe(F.col("entry_state"))).select(*key, F.col("_entry").alias("entry_state")).checkpoint()
+        if todo.isEmpty():
+            break
+        result = _run_gate(points, todo).checkpoint()
+        walked = result if walked is None else walked.join(todo, key, "left_anti").unionByName(result)
+        exits = result.where(F.col("exit_state").isNotNull()).select(*key, "exit_state")
+        states = states.join(todo, key, "left_anti").unionByName(todo.join(exits, key)).checkpoint()
+    return walked.select(*key, "ts", "verdict"), states.join(walked.select(*key).distinct(), key, "left_semi")
+
+
 def clean_depth(
     nav: DataFrame,
     initial_state: DataFrame | None = None,

@@ -486,3 +486,18 @@ def test_depth_surface_of_a_plane_with_one_wild_cell(spark, tmp_path):
     assert all(abs(r.depth_m - (5 + 100 * r.lng + 200 * r.lat)) < 1e-6 for r in nodes if r.depth_m is not None)
     assert sum(r.depth_m is None for r in nodes) < 1200  # at most the rim, where rounding decides
     assert spark.read.parquet(str(tmp_path / "contours")).count() and spark.read.parquet(str(tmp_path / "classes")).count()
+
+
+def test_point_files_with_different_headers_in_one_folder(spark, tmp_path):
+    from keelson.sources.files import load_point_files
+
+    folders = [tmp_path / n for n in ("soundings", "tracks")]
+    for folder in folders:
+        folder.mkdir()
+    (folders[0] / "a.csv").write_text('lat,lng,depth,color\n41.5,-87.5,3.25,"#FFFFFF50"\n41.6,,1,x\n')
+    (folders[0] / "b.csv").write_text('color,Lng,"Lat",depth\n"#FFFFFF50",-87.25,41.25,4.5\n')
+    (folders[1] / "c.csv").write_text("depth,lat,lng\n5,42,-86\nlat,lat,lat\n")
+    rows = load_point_files(spark, *map(str, folders), str(tmp_path / "rejects")).collect()
+    got = sorted((r.kind, float(r.lat), float(r.lng), float(r.depth_m), r.color) for r in rows)
+    assert got == [("soundings", 41.25, -87.25, 4.5, "#FFFFFF50"), ("soundings", 41.5, -87.5, 3.25, "#FFFFFF50"), ("track", 42.0, -86.0, 5.0, None)]
+    assert sorted(r.line for r in spark.read.parquet(str(tmp_path / "rejects")).collect()) == ["41.6,,1,x", "lat,lat,lat"]
