@@ -2,9 +2,9 @@
 
 A map request names a vessel, a box (absolute, or relative to the ship), a
 period, a parameter expression and a lag.  Many requests run in one job.
-Range joins of boxes against points go through a tile grid: each box is
-exploded to the tiles it covers, each point gets its one tile, and the equi-
-join on tile is followed by the exact inclusive bounds test.
+Range joins of boxes against points go through tiles of several sizes: each box
+is exploded to the few tiles it covers at its own size, and the equi-join on
+tile is followed by the exact inclusive bounds test.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.series import chunk_of, running_count, running_last
+from keelson.session import checkpoint_root
 
 # Default half-size of a ship-relative box, degrees: latitude, longitude.
 DEFAULT_HALF_LAT = 0.005
@@ -137,34 +138,35 @@ def resolve_boxes(requests: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
-def _tile(x: Column, tile_deg: float) -> Column:
-    return F.floor(x.cast("double") / tile_deg).cast("long")
+def _tile(x: Column, tile_deg: float, level: Column) -> Column:
+    return F.floor(x.cast("double") / (F.lit(tile_deg) * F.pow(F.lit(4.0), level))).cast("long")
 
 
-def points_in_boxes(
-    points: DataFrame, boxes: DataFrame, tile_deg: float = TILE_DEG, on: tuple[str, ...] = ()
-) -> DataFrame:
+def points_in_boxes(points: DataFrame, boxes: DataFrame, tile_deg: float = TILE_DEG, across: int = 4) -> DataFrame:
     """Range join: every (box, point) pair with the point inside the box, bounds inclusive.
 
     ``boxes`` carries ``map_id, south, north, west, east`` plus any payload;
-    ``points`` carries ``lat, lng``.  Boxes explode to the tiles they cover;
-    the join itself is an equi-join on the tile (and on the ``on`` columns).
+    ``points`` carries ``lat, lng``.  Tiles come in sizes that grow fourfold; a box
+    takes the smallest size at which it is at most ``across`` tiles long, so even
+    one around the earth explodes to a handful.  Points are tagged with their
+    tile of every size in use, a few at most, and the join itself is an equi-join.
     """
-    tiles = boxes.select(
-        "*",
-        F.explode(F.sequence(_tile(F.col("south"), tile_deg), _tile(F.col("north"), tile_deg))).alias("_ty"),
-    ).select(
-        "*",
-        F.explode(F.sequence(_tile(F.col("west"), tile_deg), _tile(F.col("east"), tile_deg))).alias("_tx"),
-    )
-    tagged = points.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select(
-        "*", _tile(F.col("lat"), tile_deg).alias("_ty"), _tile(F.col("lng"), tile_deg).alias("_tx")
-    )
-    pairs = tiles.join(tagged, ["_ty", "_tx", *on])
+    checkpoint_root(boxes.sparkSession)
+    span = F.greatest(F.col("north") - F.col("south"), F.col("east") - F.col("west"))
+    level = F.greatest(F.ceil(F.log(span / (across * tile_deg)) / math.log(4)), F.lit(0)).cast("int")
+    sized = boxes.where("south <= north and west <= east").withColumn("_level", level).checkpoint()
+    used = [r[0] for r in sized.select("_level").distinct().collect()] or [0]
+
+    def tiles(low: str, high: str) -> Column:
+        return F.explode(F.sequence(*(_tile(F.col(c), tile_deg, F.col("_level")) for c in (low, high))))
+
+    covered = sized.withColumn("_ty", tiles("south", "north")).withColumn("_tx", tiles("west", "east"))
+    placed = points.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).withColumn("_level", F.explode(F.array(*map(F.lit, used))))
+    placed = placed.withColumns({c: _tile(F.col(x), tile_deg, F.col("_level")) for c, x in (("_ty", "lat"), ("_tx", "lng"))})
     lat = F.col("lat").cast("double")
     lng = F.col("lng").cast("double")
     inside = (lat >= F.col("south")) & (lat <= F.col("north")) & (lng >= F.col("west")) & (lng <= F.col("east"))
-    return pairs.where(inside).drop("_ty", "_tx")
+    return covered.join(placed, ["_level", "_ty", "_tx"]).where(inside).drop("_level", "_ty", "_tx")
 
 
 def points_in_view(boxes: DataFrame, soundings: DataFrame) -> DataFrame:

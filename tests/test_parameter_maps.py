@@ -206,3 +206,16 @@ def test_every_map_with_data_is_contoured(spark, odd_dir):
     layers = {(r.map_id, r.layer) for r in jobs.contour_map(spark, odd_dir).collect()}
     cells = mapping.depth_map(spark, odd_dir).groupBy("map_id").count().where("count > 100").collect()
     assert cells and all((r.map_id, "raster") in layers for r in cells)
+
+
+def test_range_join_of_any_box_size(spark):
+    from keelson.operators.maps import points_in_boxes
+
+    boxes = [(1, -90.0, 90.0, -180.0, 180.0), (2, 41.5, 41.5, -87.5, -87.5), (3, 41.4999, 41.5001, -88.0, -87.0), (4, 42.0, 41.0, -88.0, -87.0),
+             (5, 0.0, 41.5, -87.5, 0.0), (6, 41.49, 41.55, -87.51, -87.49)]
+    points = [(k, 41.5 + (k % 7 - 3) * 0.01, -87.5 + (k // 7 - 3) * 0.01) for k in range(49)] + [(50, None, 1.0), (51, 89.0, -179.0)]
+    frame = spark.createDataFrame(points, "p long, lat double, lng double")
+    got = points_in_boxes(frame, spark.createDataFrame(boxes, "map_id long, south double, north double, west double, east double"))
+    want = {(m, p) for m, s, n, w, e in boxes for p, lat, lng in points if lat is not None and s <= lat <= n and w <= lng <= e}
+    rows = [(r.map_id, r.p) for r in got.collect()]
+    assert len(rows) == len(want) and set(rows) == want
