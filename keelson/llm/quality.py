@@ -133,12 +133,13 @@ def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with exactly their own columns.
 
     Rows may repeat, any column may be null, and other columns may have any
-    name.  An empty table stays empty.
+    name.  An empty table stays empty.  Every text is measured twice, once for the
+    limits and once where its row stands, so no text is shuffled.
     """
-    key = F.xxhash64(docs["doc_id"], docs["text"], docs["lang"], docs["source"])
-    counts = stored(text_measures(docs.select("text", "lang", "source", key.alias("_key"))).drop("text"), "quality-counts")
-    rejected = stored(_judged(counts, _limits(counts)).where("not kept").select("_key").distinct(), "rejected")
-    return docs.join(rejected, key == rejected["_key"], "left_anti")
+    limits = _limits(text_measures(docs.select("text", "lang", "source")).drop("text"))
+    row = F.col("_row")
+    rows = docs.select(F.struct("*").alias("_row")).select("_row", *(row.getField(c).alias(c) for c in ("text", "lang", "source")))
+    return _judged(text_measures(rows), limits).where("kept").select(*(row.getField(c).alias(c) for c in docs.columns))
 
 
 def document_quality(docs: DataFrame) -> DataFrame:
