@@ -160,14 +160,19 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
+def trained_on(labelled: DataFrame) -> ByteNet | None:
+    """A network learnt from the labelled texts that have a letter, if there are any."""
+    windows, truth, labels = training_windows(labelled.where(has_letter(F.col("text"))))
+    return train(windows, truth, labels) if labels else None
+
+
 def identify_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """``doc_id, lang_pred, score`` for every row of ``docs``, learnt from ``labelled`` texts.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text
     when there is nothing to learn from.  Only the text decides a prediction.
     """
-    windows, truth, labels = training_windows(labelled.where(has_letter(F.col("text"))))
-    net = train(windows, truth, labels) if labels else None
+    net = trained_on(labelled)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,10 +196,19 @@ def held_out(doc_id: Column) -> Column:
 def keep_identified(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose language can be told from their text, with their own columns.
 
-    Texts that are null, have no letter or score below ``MIN_SCORE`` go.
+    Texts that are null, have no letter or score below ``MIN_SCORE`` go; of repeated
+    rows all stay or all go.  An empty table, or one without a single label, gives no
+    rows.  Other columns may have any name.
     """
-    key = F.xxhash64(docs["doc_id"], docs["text"])
-    texts = docs.select(key.alias("doc_id"), "text", F.when(~held_out(F.col("doc_id")), F.col("lang")).alias("lang"))
-    unknown = identify_language(texts, texts).where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < MIN_SCORE))
-    unknown = stored(unknown.select(F.col("doc_id").alias("_unknown")).distinct(), "unknown-language")
-    return docs.join(unknown, key == unknown["_unknown"], "left_anti")
+    net = trained_on(docs.select("doc_id", "text", F.when(~held_out(F.col("doc_id")), F.col("lang")).alias("lang")))
+    if net is None:
+        return docs.limit(0)
+
+    @F.arrow_udf("boolean")
+    def told(texts: pa.Array) -> pa.Array:
+        parts = text_slices(pa.RecordBatch.from_arrays([texts], ["text"]))
+        scores = [net.predict(*flat_utf8(part.column("text"))).max(axis=1) for part in parts]
+        return pa.array(np.concatenate(scores) >= MIN_SCORE)
+
+    # The text is judged where its row stands.
+    return docs.where(has_letter(F.col("text")) & told(F.coalesce("text", F.lit(""))))
