@@ -143,8 +143,10 @@ def _confirm(width: int, percent: int):
 
 def _links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (``a, b``) whose full shingle sets reach the threshold."""
-    with_a = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-    with_both = with_a.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+    # Only the texts of pairs are shuffled.
+    paired = texts.join(stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-ids"), "doc_id", "left_semi")
+    with_a = pairs.join(paired.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+    with_both = with_a.join(paired.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     return stored(with_both.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(width, percent), "a long, b long"), "near-links")
 
 
@@ -219,18 +221,23 @@ def keep_first(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without the later members of near-duplicate groups, with their own columns.
 
     Rows without an id, or whose id occurs again, are told apart by their texts and
-    come after all others; of rows with one id and one text, one stays.
+    come after all others; of rows with one id and one text, one stays.  Columns may
+    have any name, and an empty table stays empty.
     """
-    shared = stored(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null").select(F.col("doc_id").alias("_shared")), "shared-ids")
-    plain = shared.isEmpty()
+    shared = stored(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null").select(F.col("doc_id").alias("shared")), "shared-ids")
+    row, plain = F.col("row"), shared.isEmpty()
+    doc_id, text = row.getField("doc_id"), row.getField("text")
+    # The row travels as one value, so its columns cannot clash with those used here.
+    rows = docs.select(F.struct("*").alias("row"))
     if plain:
-        rows = docs.withColumn("_node", F.col("doc_id"))
+        rows = rows.withColumn("node", doc_id)
     else:
-        by_text = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(1 << 62)
-        rows = docs.join(shared, F.col("doc_id").eqNullSafe(F.col("_shared")), "left_semi").withColumn("_node", by_text).unionByName(
-            docs.join(shared, F.col("doc_id").eqNullSafe(F.col("_shared")), "left_anti").withColumn("_node", F.col("doc_id"))
+        by_text = F.shiftrightunsigned(F.xxhash64(doc_id, text), 2) + F.lit(1 << 62)
+        again = doc_id.eqNullSafe(F.col("shared"))
+        rows = rows.join(shared, again, "left_semi").withColumn("node", by_text).unionByName(
+            rows.join(shared, again, "left_anti").withColumn("node", doc_id)
         )
-    classes = near_duplicate_classes(rows.select(F.col("_node").alias("doc_id"), "text"))
-    later = stored(classes.where("not kept").select(F.col("doc_id").alias("_later")).distinct(), "later-copies")
-    kept = rows.join(later, F.col("_node") == F.col("_later"), "left_anti")
-    return (kept if plain else kept.dropDuplicates(["_node"])).drop("_node")
+    classes = near_duplicate_classes(rows.select(F.col("node").alias("doc_id"), text.alias("text")))
+    later = stored(classes.where("not kept").select(F.col("doc_id").alias("later")).distinct(), "later-copies")
+    kept = rows.join(later, F.col("node") == F.col("later"), "left_anti")
+    return (kept if plain else kept.dropDuplicates(["node"])).select(*(row.getField(c).alias(c) for c in docs.columns))
