@@ -211,9 +211,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, collection: int = COLL
     ``spans`` holds (start, window count) pairs; documents without any are absent.
     Cores shared by more than ``collection`` distinct stretches are settled by counting.
     """
-    stretches = stored(
-        docs.mapInArrow(_stretches(length), "doc long, start int, n int, lead int, core long, body long"), "stretches"
-    )
+    found = docs.mapInArrow(_stretches(length), "doc long, start int, n int, lead int, core long, body long")
+    # A window that recurs has its core in two stretches at least.  Few cores do, so they are counted first and
+    # only their stretches are written.
+    again = stored(found.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "repeated-cores")
+    stretches = stored(found.join(again, "core", "left_semi").select("doc", "start", "n", "lead", "core", "body"), "stretches")
     bodies = stored(
         stretches.groupBy("core", "body").agg(
             F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("doc", "start", "n", "lead"))
@@ -223,10 +225,13 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, collection: int = COLL
     whole = bodies.where("copies > 1").select("body", F.array(F.lit(0), F.col("n")).alias("spans"))
 
     def pieces(cores: DataFrame) -> DataFrame:
-        return (
-            bodies.join(cores, "core").join(docs.withColumnRenamed("doc", "_doc"), F.col("doc") == F.col("_doc"))
-            .select("core", "body", "lead", F.expr(f"substring(cast(text as binary), start + 1, n + {length - 1})").alias("piece"))
+        # One small row per document finds its text where it stands, unless very many documents take part.
+        wanted = bodies.join(cores, "core").groupBy(F.col("doc").alias("_doc")).agg(
+            F.collect_list(F.struct("core", "body", "lead", "start", "n")).alias("cuts")
         )
+        cuts = docs.join(stored(wanted, "wanted-stretches"), F.col("doc") == F.col("_doc")).select("text", F.explode("cuts").alias("cut"))
+        piece = F.expr(f"substring(cast(text as binary), cut.start + 1, cut.n + {length - 1})")
+        return cuts.select("cut.core", "cut.body", "cut.lead", piece.alias("piece"))
 
     small, large = shared.where(F.col("variants") <= collection), shared.where(F.col("variants") > collection)
     settled_parts = (
@@ -240,9 +245,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, collection: int = COLL
         F.sequence(F.lit(0), F.size("spans") - 2, F.lit(2)),
         lambda i: F.struct((F.col("start") + F.get("spans", i)).alias("start"), (F.get("spans", i + 1) - F.get("spans", i)).alias("n")),
     )
-    return (
+    return stored(
         stretches.select("doc", "start", "body").join(settled, F.col("body") == F.col("_body"))
-        .groupBy("doc").agg(F.array_sort(F.flatten(F.collect_set(pair))).alias("spans"))
+        .groupBy("doc").agg(F.array_sort(F.flatten(F.collect_set(pair))).alias("spans")), "repeated-spans"
     )
 
 
