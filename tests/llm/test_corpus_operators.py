@@ -324,3 +324,13 @@ def test_crossover_never_loses_an_item():
     labels = packing.evolve(sizes, [], seed=1, capacity=128, children=30)
     fills = np.bincount(labels, weights=sizes)
     assert fills.max() <= 128 and (fills > 0).all() and len(fills) <= 1.03 * sizes.sum() / 128 + 1
+
+
+def test_rows_with_any_column_names_pass_the_filters(spark, texts):
+    names = ["row", "node", "shared", "later", "_node", "_shared", "_later", "_row", "max_symbol_share", "lettered"]
+    rows = [(i, t, "en", "a", *range(len(names))) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, " + ", ".join(f"`{n}` long" for n in names))
+    for keep in (quality.keep_good, language.keep_identified, minhash.keep_first):
+        kept = keep(docs)
+        assert kept.columns == docs.columns
+        assert all(list(r)[4:] == list(range(len(names))) for r in kept.collect())
