@@ -142,14 +142,17 @@ def _tile(x: Column, tile_deg: float, level: Column) -> Column:
     return F.floor(x.cast("double") / (F.lit(tile_deg) * F.pow(F.lit(4.0), level))).cast("long")
 
 
-def points_in_boxes(points: DataFrame, boxes: DataFrame, tile_deg: float = TILE_DEG, across: int = 4) -> DataFrame:
+def points_in_boxes(
+    points: DataFrame, boxes: DataFrame, tile_deg: float = TILE_DEG, across: int = 4, on: tuple[str, ...] = ()
+) -> DataFrame:
     """Range join: every (box, point) pair with the point inside the box, bounds inclusive.
 
     ``boxes`` carries ``map_id, south, north, west, east`` plus any payload;
     ``points`` carries ``lat, lng``.  Tiles come in sizes that grow fourfold; a box
     takes the smallest size at which it is at most ``across`` tiles long, so even
     one around the earth explodes to a handful.  Points are tagged with their
-    tile of every size in use, a few at most, and the join itself is an equi-join.
+    tile of every size in use, a few at most, and the join itself is an equi-join
+    (also on the ``on`` columns).
     """
     checkpoint_root(boxes.sparkSession)
     span = F.greatest(F.col("north") - F.col("south"), F.col("east") - F.col("west"))
@@ -166,7 +169,7 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, tile_deg: float = TILE_
     lat = F.col("lat").cast("double")
     lng = F.col("lng").cast("double")
     inside = (lat >= F.col("south")) & (lat <= F.col("north")) & (lng >= F.col("west")) & (lng <= F.col("east"))
-    return covered.join(placed, ["_level", "_ty", "_tx"]).where(inside).drop("_level", "_ty", "_tx")
+    return covered.join(placed, ["_level", "_ty", "_tx", *on]).where(inside).drop("_level", "_ty", "_tx")
 
 
 def points_in_view(boxes: DataFrame, soundings: DataFrame) -> DataFrame:

@@ -501,3 +501,25 @@ def test_point_files_with_different_headers_in_one_folder(spark, tmp_path):
     got = sorted((r.kind, float(r.lat), float(r.lng), float(r.depth_m), r.color) for r in rows)
     assert got == [("soundings", 41.25, -87.25, 4.5, "#FFFFFF50"), ("soundings", 41.5, -87.5, 3.25, "#FFFFFF50"), ("track", 42.0, -86.0, 5.0, None)]
     assert sorted(r.line for r in spark.read.parquet(str(tmp_path / "rejects")).collect()) == ["41.6,,1,x", "lat,lat,lat"]
+
+
+@pytest.mark.parametrize("kind", ["lattice", "scattered", "clusters", "line"])
+def test_mesh_by_tiles_equals_one_mesh(spark, kind):
+    from keelson.operators.surface import delaunay, triangulate_survey
+
+    rng = np.random.default_rng(8)
+    if kind == "lattice":
+        # Whole squares lie on circles here, so any tile could split them its own way.
+        points = np.array([(-87.5 + x / 10_000, 41.0 + y / 10_000) for x in range(40) for y in range(25) if (x * y) % 11])
+    elif kind == "scattered":
+        points = rng.uniform((-88, 41), (-87, 42), (900, 2))
+    elif kind == "clusters":
+        points = np.concatenate([rng.normal(c, 0.001, (300, 2)) for c in ((-88, 41), (-87.9, 41.5), (-87, 41.2))])
+    else:
+        points = np.array([(-87 + k / 64, 41 + k / 64) for k in range(400)])
+    points = np.unique(points, axis=0)
+    rows = spark.createDataFrame([(5, *p, float(k)) for k, p in enumerate(points.tolist())], "map_id long, lng double, lat double, mean_value double")
+    key = lambda corners: frozenset(corners)
+    want = {key(map(tuple, points[t].tolist())) for t in delaunay(points)}
+    got = [key(((r.x1, r.y1), (r.x2, r.y2), (r.x3, r.y3))) for r in triangulate_survey(rows, tile_points=40).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
