@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.series import chunk_of, running_last
 from keelson.functions.text import plain_double, strip_ws
+from keelson.operators.soundings import cell_id
 
 SLOTS = 24
 
@@ -146,3 +147,18 @@ def daily_summary(readings: DataFrame) -> DataFrame:
             F.avg(usable).alias("mean_value"),
         )
     )
+
+
+def monthly_atlas(positions: DataFrame, readings: DataFrame, lag_s: int = 2) -> DataFrame:
+    """Mean reading per channel, month and 1/10000-degree cell over the whole fleet.
+
+    Water reaches the sonde ``lag_s`` seconds after it was taken in, so each reading
+    counts where its vessel was that much earlier.
+    """
+    usable = readings.where("field_id > 0 and value is not null and value != -99999").select(
+        "vessel_id", (F.col("ts") - F.make_dt_interval(secs=F.lit(lag_s))).alias("ts"), "field_id", "description", "value"
+    )
+    placed = positions.where("lat is not null and lng is not null").select("vessel_id", "ts", "lat", "lng").join(usable, ["vessel_id", "ts"])
+    return placed.groupBy(
+        "field_id", F.trunc("ts", "month").alias("month"), cell_id(F.col("lat")).alias("iy"), cell_id(F.col("lng")).alias("ix")
+    ).agg(F.first("description").alias("description"), F.count("*").alias("n"), F.avg("value").alias("mean_value"), F.max("ts").alias("last_ts"))

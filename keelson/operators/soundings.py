@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.operators.track import track_seconds
@@ -210,3 +210,31 @@ def chart_changes(soundings: DataFrame, per_degree: int = CHART_CELLS_PER_DEGREE
         (change.cast("decimal(20,0)") / 100).cast("decimal(8,2)").alias("change_m"),
         "last_ts",
     )
+
+
+def repeat_visits(clean: DataFrame, gap_s: int = 600, per_degree: int = 2000) -> DataFrame:
+    """Mean depth of each visit of a cell against that of the next visit, by any vessel.
+
+    A vessel's soundings in a cell belong to one visit while none comes more than
+    ``gap_s`` seconds after the one before.
+    """
+    placed = clean.where("lat is not null and lng is not null").select(
+        cell_id(F.col("lat"), per_degree).alias("iy"), cell_id(F.col("lng"), per_degree).alias("ix"), "vessel_id", "ts",
+        (F.col("depth_m") * 100).cast("long").alias("_cm"),
+    )
+    cell = ["iy", "ix"]
+    in_order = Window.partitionBy(*cell, "vessel_id").orderBy("ts")
+    pause = F.unix_seconds("ts") - F.unix_seconds(F.lag("ts").over(in_order)) > gap_s
+    numbered = placed.withColumn("_new", pause.cast("int")).withColumn("_visit", F.sum("_new").over(in_order))
+    visits = numbered.groupBy(*cell, "vessel_id", F.coalesce("_visit", F.lit(0)).alias("_visit")).agg(
+        F.min("ts").alias("start_ts"), F.sum("_cm").alias("_cm"), F.count("*").alias("_n")
+    ).withColumn("depth_m", F.col("_cm") / F.col("_n") / 100)
+    by_start = Window.partitionBy(*cell).orderBy("start_ts", "vessel_id")
+    following = [F.lead(c).over(by_start).alias(f"next_{c.strip('_')}") for c in ("vessel_id", "start_ts", "depth_m", "_cm", "_n")]
+    # The change in whole centimetres, halves away from zero, from the exact means.
+    rise, parts = F.col("next_cm") * F.col("_n") - F.col("_cm") * F.col("next_n"), F.col("_n") * F.col("next_n")
+    cents = F.signum(rise).cast("long") * F.floor((2 * F.abs(rise) + parts).cast("decimal(38,0)") / (2 * parts))
+    return visits.select("*", *following).where("next_start_ts is not null").select(
+        *cell, "start_ts", "vessel_id", "depth_m", "next_vessel_id", "next_start_ts", "next_depth_m",
+        (cents.cast("decimal(10,0)") / 100).cast("decimal(8,2)").alias("change_m"),
+    )

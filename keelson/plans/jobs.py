@@ -327,6 +327,16 @@ def depth_contour_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_depth_contours(P.depth_map(spark, data_dir), P.requests(spark, data_dir), out)
 
 
+def fixed_depth_contours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every gridded-depth request as a depth chart with contour lines at the same fixed depths on every chart."""
+    surface = depth_contour_map(spark, data_dir).withColumnRenamed("depth_m", "z")
+    path = os.path.join(work_dir(spark, "depth-charts"), "contours")
+    G.chart_contours(surface).write.partitionBy("map_id").parquet(path)
+    return spark.read.parquet(path).select(
+        F.col("map_id").cast("long"), "level_m", "ix", "iy", "part", "tier", "lng1", "lat1", "lng2", "lat2"
+    )
+
+
 def publish_contour_maps(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """Map requests to image layers: classed raster, contour lines and projected overlays.
 

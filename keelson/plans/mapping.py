@@ -99,10 +99,10 @@ def decimate_to_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.decimate_to_budget(inside, maps=b)
 
 
-def depth_map_grid(req: DataFrame, box: DataFrame, soundings: DataFrame) -> DataFrame:
-    """Per gridded-depth request: the cells of soundings in its box up to its as-of time."""
+def depth_map_boxes(box: DataFrame, soundings: DataFrame) -> DataFrame:
+    """Boxes of the gridded-depth requests, each with the time up to which it shows soundings."""
     latest = soundings.agg(F.max("ts").alias("_latest"))
-    chosen = (
+    return (
         box.where(F.col("param") == "")
         .crossJoin(latest)
         .select(
@@ -110,6 +110,19 @@ def depth_map_grid(req: DataFrame, box: DataFrame, soundings: DataFrame) -> Data
             F.coalesce("end_ts", "_latest").alias("as_of"),
         )
     )
+
+
+def map_survey_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct position sounded inside each gridded-depth map's box up to its end time."""
+    soundings = merged(spark, data_dir)
+    first = soundings.where("ts is not null").groupBy("lat", "lng").agg(F.min("ts").alias("first_ts"))
+    inside = M.points_in_boxes(first, depth_map_boxes(boxes(spark, data_dir), soundings)).where("first_ts <= as_of")
+    return inside.select("map_id", *(F.round(c, 5).cast("decimal(8,5)").alias(c) for c in ("lat", "lng"))).distinct()
+
+
+def depth_map_grid(req: DataFrame, box: DataFrame, soundings: DataFrame) -> DataFrame:
+    """Per gridded-depth request: the cells of soundings in its box up to its as-of time."""
+    chosen = depth_map_boxes(box, soundings)
     inside = M.points_in_boxes(
         soundings.select("ts", "lat", "lng", "depth_m"), chosen
     ).where(F.col("ts").isNull() | (F.col("ts") <= F.col("as_of")))

@@ -210,6 +210,13 @@ SELECT map_id, CAST(iy / 10000 AS DECIMAL(10, 4)) AS lat, CAST(ix / 10000 AS DEC
 FROM cells
 """
 
+MAP_SURVEY_TRACKS = f"""
+WITH RECURSIVE {MERGED}, {POSITIONS},
+maps AS (SELECT b.*, coalesce(b.end_ts, (SELECT max(ts) FROM merged)) AS as_of FROM resolved b WHERE b.param = '')
+SELECT DISTINCT b.map_id, CAST(round(m.lat, 5) AS DECIMAL(8, 5)) AS lat, CAST(round(m.lng, 5) AS DECIMAL(8, 5)) AS lng
+FROM maps b JOIN merged m ON {_IN_BOX} AND m.ts <= b.as_of
+"""
+
 EXPORT_DELIMITED = f"""
 SELECT map_id, lat, lng, mean_depth_m AS depth,
        CASE WHEN recent THEN '#FF6666' ELSE '#FFFFFF50' END AS color

@@ -107,3 +107,65 @@ SELECT CAST(round(lat * 10000) AS BIGINT) AS iy, CAST(round(lng * 10000) AS BIGI
 FROM kept WHERE lat IS NOT NULL AND lng IS NOT NULL
 GROUP BY ALL
 """
+
+WEATHER_REPORTS = f"""
+WITH wind AS (
+    SELECT *, (epoch_us(ts) // 1000000 + 3599) // 3600 * 3600 AS due, epoch_us(ts) // 1000000 AS s FROM ({TRUE_WIND_UPDATE})
+),
+ship AS (
+    SELECT *, (epoch_us(ts) // 1000000 + 3599) // 3600 * 3600 AS due FROM nav_track
+    WHERE (epoch_us(ts) // 1000000 + 3599) // 3600 * 3600 - epoch_us(ts) // 1000000 < 600
+),
+places AS (
+    SELECT vessel_id, due, lat, lng FROM ship WHERE lat IS NOT NULL AND lng IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY vessel_id, due ORDER BY ts DESC, rec_id) = 1
+),
+warmth AS (
+    SELECT vessel_id, due, temp_c FROM ship WHERE temp_c IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY vessel_id, due ORDER BY ts DESC, rec_id) = 1
+),
+means AS (
+    SELECT vessel_id, due, count(*) AS n, sum(speed_kn * cos(radians(dir_deg))) AS north,
+           sum(speed_kn * sin(radians(dir_deg))) AS east, max(speed_kn) AS gust_kn
+    FROM wind WHERE due - s < 600 GROUP BY ALL
+)
+SELECT vessel_id, to_timestamp(due) AS report_ts, n,
+       (degrees(atan2(east, north)) + 360) % 360 AS dir_deg, sqrt(north * north + east * east) / n AS speed_kn, gust_kn, temp_c, lat, lng
+FROM means LEFT JOIN places USING (vessel_id, due) LEFT JOIN warmth USING (vessel_id, due)
+"""
+
+REPEAT_SOUNDINGS = f"""
+WITH placed AS (
+    SELECT CAST(round(lat * 2000) AS BIGINT) AS iy, CAST(round(lng * 2000) AS BIGINT) AS ix, vessel_id, ts, depth_m,
+           epoch_us(ts) // 1000000 AS s
+    FROM ({CLEAN_SOUNDINGS_UPDATE}) WHERE lat IS NOT NULL AND lng IS NOT NULL
+),
+paused AS (
+    SELECT *, coalesce(s - lag(s) OVER (PARTITION BY iy, ix, vessel_id ORDER BY s) > 600, false) AS fresh FROM placed
+),
+numbered AS (
+    SELECT *, count(*) FILTER (fresh) OVER (PARTITION BY iy, ix, vessel_id ORDER BY s) AS visit FROM paused
+),
+visits AS (
+    SELECT iy, ix, vessel_id, visit, min(ts) AS start_ts, CAST(sum(depth_m) * 100 AS HUGEINT) AS cm, count(*) AS n FROM numbered GROUP BY ALL
+),
+pairs AS (
+    SELECT *, lead(vessel_id) OVER w AS next_vessel_id, lead(start_ts) OVER w AS next_start_ts, lead(cm) OVER w AS next_cm, lead(n) OVER w AS next_n
+    FROM visits WINDOW w AS (PARTITION BY iy, ix ORDER BY start_ts, vessel_id)
+)
+SELECT iy, ix, start_ts, vessel_id, cm / 100 / n AS depth_m, next_vessel_id, next_start_ts, next_cm / 100 / next_n AS next_depth_m,
+       sign(next_cm * n - cm * next_n) * ((2 * abs(next_cm * n - cm * next_n) + n * next_n) // (2 * n * next_n)) / 100 AS change_m
+FROM pairs WHERE next_start_ts IS NOT NULL
+"""
+
+WATER_QUALITY_ATLAS = f"""
+WITH {SECONDS},
+readings AS (SELECT * FROM ({SONDE_READINGS}) WHERE field_id > 0 AND value IS NOT NULL AND value <> -99999),
+first_rows AS (SELECT rec_id, vessel_id, ts, lat, lng FROM seconds)
+SELECT r.field_id, CAST(date_trunc('month', p.ts) AS DATE) AS month, CAST(round(p.lat * 10000) AS BIGINT) AS iy,
+       CAST(round(p.lng * 10000) AS BIGINT) AS ix, any_value(r.description) AS description, count(*) AS n, avg(r.value) AS mean_value, max(p.ts) AS last_ts
+FROM first_rows p JOIN first_rows later ON later.vessel_id = p.vessel_id AND later.ts = p.ts + INTERVAL 2 SECOND
+JOIN readings r ON r.rec_id = later.rec_id
+WHERE p.lat IS NOT NULL AND p.lng IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""

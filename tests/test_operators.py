@@ -523,3 +523,23 @@ def test_mesh_by_tiles_equals_one_mesh(spark, kind):
     want = {key(map(tuple, points[t].tolist())) for t in delaunay(points)}
     got = [key(((r.x1, r.y1), (r.x2, r.y2), (r.x3, r.y3))) for r in triangulate_survey(rows, tile_points=40).collect()]
     assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_chart_contours_follow_fixed_depths(spark):
+    # One square each: a slope, a level that runs through a corner, a saddle with a deep and one with a shallow middle, a missing corner.
+    squares = [(1.0, 3.0, 3.0, 1.0), (2.5, 4.0, 4.0, 2.5), (6.0, 1.1, 6.0, 1.1), (2.0, 1.0, 2.0, 1.0), (1.0, None, 9.0, 1.0), (199.0, 204.0, 204.0, 199.0)]
+    corners = ((0, 0), (1, 0), (1, 1), (0, 1))
+    rows = [(m, x, y, float(x), float(y), z) for m, zs in enumerate(squares) for (x, y), z in zip(corners, zs)]
+    raster = spark.createDataFrame(rows, "map_id long, ix int, iy int, lng double, lat double, z double")
+    got = {}
+    for r in G.chart_contours(raster).collect():
+        got.setdefault((r.map_id, r.level_m, r.tier), []).append((r.part, *(round(v, 3) for v in (r.lng1, r.lat1, r.lng2, r.lat2))))
+    got = {k: sorted(v) for k, v in got.items()}
+    assert got.pop((0, 1.25, 3)) == [(1, 0.125, 0.0, 0.125, 1.0)]
+    assert got.pop((0, 2.5, 2)) == [(1, 0.75, 0.0, 0.75, 1.0)]
+    assert got.pop((1, 3.75, 3)) == [(1, 0.833, 0.0, 0.833, 1.0)]
+    # Mean 3.55: at 2.5 m the middle is deep, so the shallow corners are cut off; at 5 m the deep ones are.
+    assert got.pop((2, 2.5, 2)) == [(1, 0.0, 0.714, 0.286, 1.0), (2, 0.714, 0.0, 1.0, 0.286)]
+    assert got.pop((2, 5.0, 1)) == [(1, 0.0, 0.204, 0.204, 0.0), (2, 0.796, 1.0, 1.0, 0.796)]
+    assert {k for k in got if k[0] == 2} == {(2, 1.25, 3), (2, 3.75, 3)}
+    assert {k for k in got if k[0] > 2} == {(3, 1.25, 3), (5, 200.0, 1)}
