@@ -19,9 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.bpe import codec
 from keelson.llm.flat import text_slices
 from keelson.llm.scratch import stored
+from keelson.llm.tokens import word_encoder
 
 CAPACITY = 2048
 OPEN_WINDOWS = 32
@@ -106,7 +106,7 @@ def _filled(tokenizer: str, end_id: int, capacity: int, keep: int):
     names = ["lot", "sequence_id", "offset", *PIECE, "full"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, lot, leaving = codec(tokenizer), TaskContext.get().partitionId(), 0
+        own, lot, leaving = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
         packer = OpenWindows(capacity, keep)
 
         def batch_of(windows: list[list[tuple]], full: bool) -> pa.RecordBatch:
@@ -119,7 +119,7 @@ def _filled(tokenizer: str, end_id: int, capacity: int, keep: int):
             for part in text_slices(batch):
                 ids = own.encode([t or "" for t in part.column("text").to_pylist()])
                 for doc_id, tokens in zip(part.column("doc_id").to_pylist(), ids):
-                    packer.add((doc_id, 0, tokens.tobytes() + end, len(tokens) + 1))
+                    packer.add((doc_id, 0, tokens + end, len(tokens) // 4 + 1))
                 yield batch_of(packer.full, True)
                 leaving += len(packer.full)
                 packer.full = []

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from keelson.llm import audit, resampling, windows
+from keelson.llm.tokens import WordEncoder
 
 WORD_ENDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -175,3 +177,13 @@ def test_best_fit_keeps_documents_whole():
         packer.add((doc_id, 0, bytes(4 * size), size))
     assert [[p[0] for p in w] for w in packer.full] == [[1, 2], [0, 3]]
     assert packer.room == [4]
+
+
+def test_word_encoder_equals_the_library(texts):
+    rng = random.Random(3)
+    alphabet = ["a", "B", "é", "É", "Σ", "İ", "1", "½", "²", "世", "'s", "'", ".", ",", "$", "<|endoftext|>", "<|", "|>", "-", "e\u0301", "\u0338", "=", " ", "\n", "\x1c", "\x85", "\u3000", "ǅ"]
+    odd = ["".join(rng.choices(alphabet, k=rng.randint(1, 12))) for _ in range(20_000)]
+    whole = [t or "" for t in texts] + odd
+    library = Tokenizer.from_file(WORD_ENDS).encode_batch(whole, add_special_tokens=False)
+    got = WordEncoder(WORD_ENDS).encode(whole)
+    assert [np.frombuffer(x, dtype="<u4").tolist() for x in got] == [e.ids for e in library]
