@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame
 
 from keelson.llm.flat import text_slices
 
+# A quote opens a value only behind an equals sign; elsewhere it is a plain character.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*\"[^\"]*(?:\"|\Z)|=\s*'[^']*(?:'|\Z)|=)*)(?:>|\Z)", re.DOTALL
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _WORDS = re.compile(r"[a-z]+")
@@ -164,7 +165,8 @@ def minimum_cut(gains: list[float], edges: list[tuple[int, int, float]]) -> list
     """True for the nodes on the source side of a minimum cut.
 
     A node's gain is its capacity from the source (above zero) or to the sink; edges
-    carry flow both ways.  Shortest augmenting paths find the maximum flow.
+    carry flow both ways.  Each pass finds the distances from the source and then fills
+    all shortest ways to the sink, so long pages take few passes.
     """
     n = len(gains)
     source, sink = n, n + 1
@@ -185,24 +187,39 @@ def minimum_cut(gains: list[float], edges: list[tuple[int, int, float]]) -> list
             connect(source, k, min(gain, around[k] + 1.0), 0.0)
         elif gain < 0:
             connect(k, sink, min(-gain, around[k] + 1.0), 0.0)
+    ends = [list(r) for r in room]
     while True:
-        came, queue = {source: source}, deque([source])
-        while queue and sink not in came:
+        distance, queue = [-1] * (n + 2), deque([source])
+        distance[source] = 0
+        while queue:
             a = queue.popleft()
-            for b, left in room[a].items():
-                if left > 1e-9 and b not in came:
-                    came[b] = a
+            for b in ends[a]:
+                if distance[b] < 0 and room[a][b] > 1e-9:
+                    distance[b] = distance[a] + 1
                     queue.append(b)
-        if sink not in came:
-            return [k in came for k in range(n)]
-        path, b = [], sink
-        while b != source:
-            path.append((came[b], b))
-            b = came[b]
-        flow = min(room[a][b] for a, b in path)
-        for a, b in path:
-            room[a][b] -= flow
-            room[b][a] += flow
+        if distance[sink] < 0:
+            return [d >= 0 for d in distance[:n]]
+        tried, path = [0] * (n + 2), [source]
+        while path:
+            a = path[-1]
+            if a == sink:
+                steps = list(zip(path, path[1:]))
+                flow = min(room[u][v] for u, v in steps)
+                for u, v in steps:
+                    room[u][v] -= flow
+                    room[v][u] += flow
+                # Go on from where the way is full.
+                path = path[:next(k for k, (u, v) in enumerate(steps) if room[u][v] <= 1e-9) + 1]
+            elif tried[a] == len(ends[a]):
+                path.pop()
+                if path:
+                    tried[path[-1]] += 1
+            else:
+                b = ends[a][tried[a]]
+                if distance[b] == distance[a] + 1 and room[a][b] > 1e-9:
+                    path.append(b)
+                else:
+                    tried[a] += 1
 
 
 def main_text(html: str) -> str:

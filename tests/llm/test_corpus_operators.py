@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -334,3 +335,17 @@ def test_rows_with_any_column_names_pass_the_filters(spark, texts):
         kept = keep(docs)
         assert kept.columns == docs.columns
         assert all(list(r)[4:] == list(range(len(names))) for r in kept.collect())
+
+
+def test_quotes_outside_values_do_not_swallow_the_page():
+    good = "A long paragraph of the article that goes on for a while, with several words and a full stop."
+    page = f"<html><body><article><p title=it's class=x>{good}</p><p data-x = 'a > b' don't>{good}</p></article><nav><a href='/'>Home</a></nav></body></html>"
+    assert pages.main_text(page) == f"{good}\n{good}"
+
+
+def test_very_long_pages_take_time_in_proportion():
+    good = "A long paragraph of the article that goes on for a while, with several words and a full stop."
+    page = "<body><article>" + f"<p>{good}</p><p>Short</p>" * 25_000 + "</article></body>"
+    start = time.process_time()
+    assert pages.main_text(page).count(good) == 25_000
+    assert time.process_time() - start < 30
