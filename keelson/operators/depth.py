@@ -139,12 +139,14 @@ def _proposed_entries(exits: DataFrame, initial: DataFrame | None) -> DataFrame:
     return prop
 
 
+def in_gate_chunks(seconds: DataFrame, chunk_s: int = 3600) -> DataFrame:
+    """Add the gate chunk and the depth in cm to rows that are one per second already."""
+    return seconds.withColumn("_chunk", chunk_of(F.unix_seconds("ts"), chunk_s)).withColumn("_cm", (F.col("depth_m") * 100).cast("long"))
+
+
 def gate_points(nav: DataFrame, chunk_s: int = 3600) -> DataFrame:
     """Stored seconds (lowest ``rec_id`` per second) with gate chunk and depth in cm."""
-    pts = track_seconds(nav.select("rec_id", "vessel_id", "ts", "depth_m", "lat", "lng"))
-    return pts.withColumn("_chunk", chunk_of(F.unix_seconds("ts"), chunk_s)).withColumn(
-        "_cm", (F.col("depth_m") * 100).cast("long")
-    )
+    return in_gate_chunks(track_seconds(nav.select("rec_id", "vessel_id", "ts", "depth_m", "lat", "lng")), chunk_s)
 
 
 def gate_chunks(
@@ -224,6 +226,8 @@ def rewalk_gate(points: DataFrame, touched: DataFrame, known: DataFrame | None)
         walked = result if walked is None else walked.join(todo, key, "left_anti").unionByName(result)
         exits = result.where(F.col("exit_state").isNotNull()).select(*key, "exit_state")
         states = states.join(todo, key, "left_anti").unionByName(todo.join(exits, key)).checkpoint()
+    if walked is None:
+        walked = _run_gate(points, todo)
     return walked.select(*key, "ts", "verdict"), states.join(walked.select(*key).distinct(), key, "left_semi")
 
 
