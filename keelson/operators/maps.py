@@ -257,7 +257,7 @@ def evaluate_parameters(rows: DataFrame, requests: DataFrame) -> DataFrame:
             try:
                 expr = F.expr(p).cast("double")
                 probe.select(expr)
-            except (AnalysisException, Exception):  # unparsable or unknown names
+            except AnalysisException:  # unparsable or unknown names
                 continue
             value = F.when(F.col("_param") == p, expr).otherwise(value)
         out = staged.withColumn("value", value).drop("_param")

@@ -15,6 +15,7 @@ from keelson.functions.angles import bearing, signed_difference, wrap360
 from keelson.functions.series import chunk_of, previous_row, running_count, running_last
 from keelson.functions.text import plain_double
 from keelson.operators.sentences import clock_column, decode_heading, decode_wind, field, kind_is
+from keelson.session import checkpoint_root
 
 DEFAULT_CHUNK_LINES = 1 << 20
 
@@ -224,7 +225,9 @@ def _burst_frame(sentences: DataFrame, feed: str, chunk_lines: int) -> DataFrame
         F.when(kind_is("ZDA"), clock_column()).alias("_clock"),
         F.when(kind_is("HDT"), plain_double(field(1))).alias("heading_deg"),
     )
-    lines = lines.where(F.col("_zda") | F.col("heading_deg").isNotNull())
+    # The carries read these lines several times, so they are taken from the raw lines once.
+    checkpoint_root(sentences.sparkSession)
+    lines = lines.where(F.col("_zda") | F.col("heading_deg").isNotNull()).checkpoint()
     counted = running_count(lines, ["vessel_id"], "seq", "_zda", chunk, "_zdas")
     return counted.withColumn(
         "burst", F.col("_zdas") - F.when(F.col("_zda"), 1).otherwise(0)

@@ -257,8 +257,8 @@ def parameter_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_points_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parameter-map points (at most 20,000 per map) as JSON documents, read back."""
     path = work_dir(spark, "points-json")
-    pts = M.even_sample(P.map_points(spark, data_dir), ["map_id"], M.JSON_POINTS).drop("rank")
-    files.export_points_json(pts, M.map_extent(pts), path)
+    pts = P.map_points(spark, data_dir)
+    files.export_points_json(M.even_sample(pts, ["map_id"], M.JSON_POINTS).drop("rank"), M.map_extent(pts), path)
     return files.read_points_json(spark, path)
 
 

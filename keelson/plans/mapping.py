@@ -12,6 +12,7 @@ from keelson.operators import depth as D
 from keelson.operators import maps as M
 from keelson.operators import soundings as SD
 from keelson.operators import surface as G
+from keelson.operators.progress import cells_around
 from keelson.operators.track import track_seconds
 from keelson.session import checkpoint_root, prepare
 from keelson.sources.tables import table
@@ -246,52 +247,46 @@ def survey_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     pos = M.position_as_of(frames, nav(spark, data_dir), at="frame_ts", fallback=False, keys=("map_id", "frame_ts"))
     located = frames.join(pos.select("map_id", "frame_ts", "rec_id", "lat", "lng"), ["map_id", "frame_ts"], "left")
     rel = F.col("mode") == "Rel"
-    keyed = located.withColumn("box_key", F.when(rel, F.col("rec_id")).otherwise(F.lit(0).cast("long")))
-    # Resolve each distinct box once: relative boxes follow the ship's row, absolute ones are fixed.
     clat = F.col("lat").cast("double")
     clng = F.col("lng").cast("double")
-    box_cols = keyed.select(
+    checkpoint_root(spark)
+    framed = located.select(
         "map_id",
         "frame_ts",
-        "box_key",
         "lat",
         "lng",
-        F.when(rel, clat + F.coalesce("south", F.lit(-M.DEFAULT_HALF_LAT))).otherwise(F.col("south")).alias("b_s"),
-        F.when(rel, clat + F.coalesce("north", F.lit(M.DEFAULT_HALF_LAT))).otherwise(F.col("north")).alias("b_n"),
-        F.when(rel, clng + F.coalesce("west", F.lit(-M.DEFAULT_HALF_LNG))).otherwise(F.col("west")).alias("b_w"),
-        F.when(rel, clng + F.coalesce("east", F.lit(M.DEFAULT_HALF_LNG))).otherwise(F.col("east")).alias("b_e"),
-    )
-    resolved = box_cols.where(
-        F.col("b_s").isNotNull() & F.col("b_n").isNotNull() & F.col("b_w").isNotNull() & F.col("b_e").isNotNull()
+        F.when(rel, F.col("rec_id")).otherwise(0).alias("_box"),
+        F.when(rel, clat + F.coalesce("south", F.lit(-M.DEFAULT_HALF_LAT))).otherwise(F.col("south")).alias("south"),
+        F.when(rel, clat + F.coalesce("north", F.lit(M.DEFAULT_HALF_LAT))).otherwise(F.col("north")).alias("north"),
+        F.when(rel, clng + F.coalesce("west", F.lit(-M.DEFAULT_HALF_LNG))).otherwise(F.col("west")).alias("west"),
+        F.when(rel, clng + F.coalesce("east", F.lit(M.DEFAULT_HALF_LNG))).otherwise(F.col("east")).alias("east"),
+    ).checkpoint()
+    resolved = framed.where("south is not null and north is not null and west is not null and east is not null")
+    known = merged(spark, data_dir).where(F.col("depth_m").isNotNull()).select("ts", "lat", "lng").checkpoint()
+    # A box that several frames share stands still: the ship lies idle, or the request is absolute.
+    still = resolved.groupBy("map_id", "_box").agg(F.count("*").alias("_n")).where("_n > 1").drop("_n").checkpoint()
+    counted = _cells_in_fixed_boxes(resolved.join(still, ["map_id", "_box"], "left_semi"), known).unionByName(
+        cells_around(resolved.join(still, ["map_id", "_box"], "left_anti"), known)
     )
-    distinct_boxes = resolved.select(
-        "map_id", "box_key",
-        F.col("b_s").alias("south"), F.col("b_n").alias("north"),
-        F.col("b_w").alias("west"), F.col("b_e").alias("east"),
-    ).distinct()
-    inside = M.points_in_boxes(merged(spark, data_dir).select("ts", "lat", "lng"), distinct_boxes)
+    n_cells = resolved.select("map_id", "frame_ts").join(counted, ["map_id", "frame_ts"], "left").fillna(0, ["n_cells"])
+    return framed.join(n_cells, ["map_id", "frame_ts"], "left").select("map_id", "frame_ts", "lat", "lng", "n_cells")
+
+
+def _cells_in_fixed_boxes(frames: DataFrame, soundings: DataFrame) -> DataFrame:
+    """Cells known by each frame, for boxes that several frames share: a running count of first soundings."""
+    boxes = frames.select("map_id", "_box", "south", "north", "west", "east").distinct()
     never = F.lit(-(1 << 62))
-    cells = inside.groupBy(
-        "map_id", "box_key", SD.cell_id(F.col("lat")).alias("iy"), SD.cell_id(F.col("lng")).alias("ix")
+    cells = M.points_in_boxes(soundings, boxes).groupBy(
+        "map_id", "_box", SD.cell_id(F.col("lat")).alias("iy"), SD.cell_id(F.col("lng")).alias("ix")
     ).agg(F.min(F.coalesce(F.unix_micros("ts"), never)).alias("_t"))
-    events = cells.select(
-        "map_id", "box_key", F.lit(None).cast("timestamp").alias("frame_ts"),
-        F.struct(F.col("_t").alias("t"), F.lit(0).alias("k")).alias("_o"),
-        F.col("_t"), F.lit(True).alias("_cell"),
-    ).unionByName(
-        resolved.select(
-            "map_id", "box_key", "frame_ts",
-            F.struct(F.unix_micros("frame_ts").alias("t"), F.lit(1).alias("k")).alias("_o"),
-            F.unix_micros("frame_ts").alias("_t"), F.lit(False).alias("_cell"),
-        )
+    events = cells.select("map_id", "_box", F.lit(None).cast("timestamp").alias("frame_ts"), "_t", F.lit(True).alias("_cell")).unionByName(
+        frames.select("map_id", "_box", "frame_ts", F.unix_micros("frame_ts").alias("_t"), F.lit(False).alias("_cell"))
     )
-    counted = running_count(
-        events, ["map_id", "box_key"], "_o", "_cell",
-        chunk_of(F.greatest(F.col("_t"), F.lit(0)), 86_400_000_000), "n_cells",
-    ).where(~F.col("_cell"))
-    return box_cols.join(
-        counted.select("map_id", "frame_ts", "n_cells"), ["map_id", "frame_ts"], "left"
-    ).select("map_id", "frame_ts", "lat", "lng", "n_cells")
+    # At equal times cells come before frames.
+    ordered = events.withColumn("_o", F.struct("_t", (~F.col("_cell")).alias("k")))
+    chunk = chunk_of(F.greatest(F.col("_t"), F.lit(0)), 86_400_000_000)
+    counted = running_count(ordered, ["map_id", "_box"], "_o", "_cell", chunk, "n_cells")
+    return counted.where(~F.col("_cell")).select("map_id", "frame_ts", "n_cells")
 
 
 def binned(spark: SparkSession, data_dir: str) -> DataFrame:

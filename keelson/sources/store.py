@@ -132,12 +132,51 @@ def grid_tile(iy: F.Column, ix: F.Column) -> F.Column:
     return F.concat_ws("_", F.floor(iy / GRID_TILE_CELLS), F.floor(ix / GRID_TILE_CELLS))
 
 
-def maintain_grid(soundings: DataFrame, store: str, batch_id: str) -> bool:
+def _merged_grid(spark: SparkSession, store: str) -> tuple[DataFrame | None, DataFrame]:
+    """Sums merged last, if any, and the sums of batches that came after them."""
+    cells = spark.read.parquet(os.path.join(store, "cells"))
+    path = os.path.join(store, "merged")
+    if not _exists(spark, path):
+        return None, cells
+    newest = spark.read.parquet(path)
+    newest = newest.where(F.col("merge") == F.lit(newest.agg(F.max("merge")).first()[0]))
+    done = newest.where("batch is not null").select("batch")
+    return newest.where("batch is null").drop("merge", "batch"), cells.join(done, "batch", "left_anti")
+
+
+def _add_up(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("iy", "ix").agg(
+        F.sum("sum_depth_m").cast("decimal(20,2)").alias("sum_depth_m"), F.sum("n").alias("n"), F.max("max_ts").alias("max_ts")
+    )
+
+
+def merge_grid(spark: SparkSession, store: str) -> None:
+    """Add up the stored batches, so that readers need not.
+
+    The sums and the names of the batches in them are one new partition, put in
+    place at once; readers take the newest one and whatever batches it lacks.
+    """
+    total = _add_up(_cells(spark, store)).withColumn("batch", F.lit(None).cast("string"))
+    names = spark.read.parquet(os.path.join(store, "cells")).select("batch").distinct()
+    names = names.select(*(F.lit(None).cast(t).alias(c) for c, t in total.dtypes if c != "batch"), "batch")
+    total.unionByName(names).withColumn("merge", F.lit(f"m{time.time_ns():020d}")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("merge").parquet(os.path.join(store, "merged"))
+
+
+def _cells(spark: SparkSession, store: str) -> DataFrame:
+    merged, later = _merged_grid(spark, store)
+    later = later.drop("batch")
+    return later if merged is None else merged.unionByName(later)
+
+
+def maintain_grid(soundings: DataFrame, store: str, batch_id: str, merge_after: int = 32) -> bool:
     """Add a batch of soundings to the stored grid of sums, counts and newest times.
 
     Each batch's sums are one partition named after the batch, put in place by
     a single rename; readers add the partitions up.  A batch is therefore in
     the grid wholly and once, or not at all, wherever a run breaks off.
+    Once ``merge_after`` batches have come in since the last merge, they are merged.
     Returns False when the batch was there already.
     """
     spark = soundings.sparkSession
@@ -148,14 +187,13 @@ def maintain_grid(soundings: DataFrame, store: str, batch_id: str) -> bool:
     cell_sums(soundings).withColumn("batch", F.lit(label)).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("batch").parquet(cells_path)
+    if _merged_grid(spark, store)[1].select("batch").distinct().count() >= merge_after:
+        merge_grid(spark, store)
     return True
 
 
 def read_grid(spark: SparkSession, store: str) -> DataFrame:
-    cells = spark.read.parquet(os.path.join(store, "cells")).groupBy("iy", "ix").agg(
-        F.sum("sum_depth_m").cast("decimal(20,2)").alias("sum_depth_m"), F.sum("n").alias("n"), F.max("max_ts").alias("max_ts")
-    )
-    return cells.select(
+    return _add_up(_cells(spark, store)).select(
         "iy",
         "ix",
         "sum_depth_m",
@@ -169,6 +207,7 @@ __all__ = [
     "append_new",
     "cell_centre",
     "maintain_grid",
+    "merge_grid",
     "publish_snapshot",
     "read_current",
     "read_grid",

@@ -10,8 +10,9 @@ from decimal import Decimal
 import pytest
 from comparison import duckdb_over
 
-from keelson.operators import areas, depth, lines
+from keelson.operators import areas, depth, lines, progress
 from keelson.plans import corrections, mapping_sql, reports
+from keelson.sources import files, store
 
 NAV = "rec_id long, vessel_id long, ts timestamp, lat decimal(10,7), lng decimal(10,7), depth_m decimal(6,2)"
 START = dt.datetime(2024, 5, 1, 23, 50, tzinfo=dt.timezone.utc)
@@ -155,3 +156,52 @@ def test_late_rows_amend_stored_soundings(spark, tmp_path, monkeypatch):
     assert {(r.vessel_id, r.ts, r.lat, r.lng, r.depth_m) for r in changes if r.action == "removed"} == before - after != set()
     assert corrections.amend_soundings(missed, out, 2).count() == 0
     assert soundings() == after
+
+
+def test_cells_around_a_moving_ship(spark):
+    frames = [(1, START + dt.timedelta(seconds=30 * j), 43 + 0.001 * j, 43.003 + 0.001 * j, -87.0005, -86.98 + 0.0003 * j) for j in range(90)]
+    spots = [
+        (None if i % 3 else START + dt.timedelta(seconds=11 * i), Decimal(43) + Decimal(i * 7919 % 900) / 10000, Decimal(-87) + Decimal(i * 104729 % 2300) / 100000)
+        for i in range(1500)
+    ]
+    df = spark.createDataFrame(frames, "map_id long, frame_ts timestamp, south double, north double, west double, east double")
+    soundings = spark.createDataFrame(spots, "ts timestamp, lat decimal(10,7), lng decimal(10,7)")
+    want = {}
+    for _, ts, s, n, w, e in frames:
+        inside = {
+            (lat.quantize(Decimal("0.0001"), "ROUND_HALF_UP"), lng.quantize(Decimal("0.0001"), "ROUND_HALF_UP"))
+            for t, lat, lng in spots
+            if s <= float(lat) <= n and w <= float(lng) <= e and (t is None or t <= ts)
+        }
+        want[int(ts.timestamp())] = len(inside)
+    got = {r.s: r.n_cells for r in progress.cells_around(df, soundings).selectExpr("cast(frame_ts as long) s", "n_cells").collect()}
+    assert {k: v for k, v in got.items() if v} == {k: v for k, v in want.items() if v} != {}
+
+
+def test_lines_keep_their_numbers_across_splits(spark, tmp_path):
+    texts = {"a.txt": ["lng\tlat", *(f"{i}\t{i / 2}" if i % 50 else "" for i in range(1, 3000))], "b.txt": ["lng\tlat", "1\t2"]}
+    for name, lines_ in texts.items():
+        (tmp_path / name).write_text("\n".join(lines_) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
+        got = sorted(tuple(r) for r in files.read_points(spark, str(tmp_path)).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == sorted([(i, float(i), i / 2) for i in range(1, 3000) if i % 50] + [(1, 1.0, 2.0)])
+
+
+def test_merged_batches_leave_the_grid_as_it_is(spark, tmp_path):
+    path = str(tmp_path / "grid")
+    rows = spark.createDataFrame(
+        [(START + dt.timedelta(hours=i), Decimal(i % 4) / 1000, Decimal(1), Decimal(i)) for i in range(1, 13)],
+        "ts timestamp, lat decimal(10,7), lng decimal(10,7), depth_m decimal(6,2)",
+    )
+    for batch in range(5):
+        part = rows.where(f"cast(depth_m as int) % 5 = {batch}")
+        assert store.maintain_grid(part, path, str(batch), merge_after=2)
+        assert not store.maintain_grid(part, path, str(batch), merge_after=2)
+    assert os.path.isdir(os.path.join(path, "merged"))
+    once = str(tmp_path / "once")
+    store.maintain_grid(rows, once, "all")
+    assert {tuple(r) for r in store.read_grid(spark, path).collect()} == {tuple(r) for r in store.read_grid(spark, once).collect()}
