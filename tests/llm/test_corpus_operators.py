@@ -55,6 +55,15 @@ def test_quality_counts_match_a_plain_count(docs, texts):
         assert row.base_failed == failed and not (failed and row.kept)
 
 
+def test_quality_measures_each_text_once(docs, monkeypatch):
+    calls, measure = [], quality.text_measures
+    monkeypatch.setattr(quality, "text_measures", lambda *args: calls.append(args) or measure(*args))
+    good = {r["doc_id"] for r in quality.document_quality(docs).where("kept").collect()}
+    calls.clear()
+    assert {r["doc_id"] for r in quality.keep_good(docs).collect()} == good
+    assert len(calls) == 1
+
+
 def test_quality_limits_follow_their_group(spark):
     # Made-up texts: in source "code" every text is full of symbols, so symbols are no fault there.
     words = [f"w{k}" for k in range(40)]
