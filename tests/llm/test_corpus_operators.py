@@ -94,6 +94,18 @@ def test_token_files_round_trip_and_single_reads(spark, docs, texts, empty):
     assert shards.token_file_digests(empty, BYTE_LEVEL).isEmpty()
 
 
+def test_token_ids_are_read_back_without_a_shuffle(spark, docs):
+    path = scratch_path(spark, "token-plan")
+    shards.write_token_shards(docs, BYTE_LEVEL, path)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the files were large
+    try:
+        plan = shards.read_token_shards(spark, path)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" not in plan
+
+
 def test_a_damaged_frame_is_noticed():
     data = bytearray(shards.build_shard([(1, b"abcd" * 9), (2, b"efgh" * 9)]))
     assert [x[0] for x in shards.read_shard(bytes(data))] == [1, 2]
