@@ -543,3 +543,18 @@ def test_chart_contours_follow_fixed_depths(spark):
     assert got.pop((2, 5.0, 1)) == [(1, 0.0, 0.204, 0.204, 0.0), (2, 0.796, 1.0, 1.0, 0.796)]
     assert {k for k in got if k[0] == 2} == {(2, 1.25, 3), (2, 3.75, 3)}
     assert {k for k in got if k[0] > 2} == {(3, 1.25, 3), (5, 200.0, 1)}
+
+
+def test_archive_days_of_one_large_part_are_written_by_several_tasks(spark, tmp_path):
+    raw = spark.range(0, 60_000, 1, 1).select(
+        F.col("id").alias("seq"), F.timestamp_seconds(F.col("id") * 12).alias("recv_ts"), F.sha2(F.col("id").cast("string"), 256).alias("line")
+    )
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "64KB")
+    try:
+        files.write_raw_archive(raw, str(tmp_path / "raw"))
+    finally:
+        spark.conf.unset(size)
+    tasks = {p.name.split("-")[1] for p in (tmp_path / "raw").glob("day=*/part-*")}
+    assert len(tasks) > 1
+    assert files.read_raw_archive(spark, str(tmp_path / "raw")).select("seq", "recv_ts", "line").exceptAll(raw).isEmpty()
