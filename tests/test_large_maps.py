@@ -18,6 +18,36 @@ from keelson.sources import files
 NODES = "map_id LONG, ix INT, iy INT, lng DOUBLE, lat DOUBLE, z DOUBLE"
 
 
+def _exchanges(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_triangles_move_to_fill_a_raster(spark):
+    corners = [(1, 0, 0, x, y, 2 * x + 3 * y) for x in (0.0, 1.0) for y in (0.0, 1.0)]
+    bins = spark.createDataFrame(corners, "map_id LONG, ix INT, iy INT, lng DOUBLE, lat DOUBLE, mean_value DOUBLE")
+    extent = spark.createDataFrame([(1, 0.0, 1.0, 0.0, 1.0)], "map_id LONG, min_lng DOUBLE, max_lng DOUBLE, min_lat DOUBLE, max_lat DOUBLE")
+    raster = G.interpolate_surface(G.triangulate_survey(bins), extent, 230, 120)
+    assert "Exchange" not in _exchanges(raster).split("FlatMapCoGroups")[0]
+    nodes = raster.collect()
+    assert {(r.ix, r.iy) for r in nodes} == {(x, y) for x in range(230) for y in range(120)} and len(nodes) == 230 * 120
+    assert all(r.lng == pytest.approx(r.ix / 229) and r.lat == pytest.approx(r.iy / 119) for r in nodes)
+    assert all(r.z == pytest.approx(2 * r.lng + 3 * r.lat) for r in nodes)
+
+
+def test_blocks_of_nodes_meet_without_a_seam(spark):
+    z = {(x, y): float((x * 7 + y * 13) % 10) for x in range(97, 104) for y in range(96, 103)}
+    raster = spark.createDataFrame([(1, x, y, x / 10, y / 10, v) for (x, y), v in z.items()], NODES)
+    smooth = G.smooth_surface(raster, theta=1.5, radius=2)
+    assert _exchanges(smooth).count("Exchange") == 1
+    got = {(r.ix, r.iy): r.z for r in smooth.collect()}
+    assert got.keys() == z.keys()
+    for (x, y), v in got.items():
+        near = [(np.exp(-((a - x) ** 2 + (b - y) ** 2) / 4.5), w) for (a, b), w in z.items() if max(abs(a - x), abs(b - y)) <= 2]
+        assert v == pytest.approx(sum(g * w for g, w in near) / sum(g for g, _ in near))
+    cells = {(r.ix, r.iy): (r.z0, r.z1, r.z2, r.z3) for r in G.raster_cells(raster).collect()}
+    assert cells == {(x, y): (z[x, y], z[x + 1, y], z[x + 1, y + 1], z[x, y + 1]) for x, y in z if (x + 1, y + 1) in z}
+
+
 def test_parameter_points_are_worked_out_once(spark, small_dir):
     points = mapping.parameter_map(spark, small_dir)
     assert not [f for f in points.inputFiles() if "nav_track" in f]
