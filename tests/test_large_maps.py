@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import os
-
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from keelson.operators import progress
 from keelson.operators import surface as G
 from keelson.plans import mapping
-from keelson.session import checkpoint_root
 from keelson.sources import files
 
 NODES = "map_id LONG, ix INT, iy INT, lng DOUBLE, lat DOUBLE, z DOUBLE"
@@ -48,6 +42,11 @@ def test_blocks_of_nodes_meet_without_a_seam(spark):
     assert cells == {(x, y): (z[x, y], z[x + 1, y], z[x + 1, y + 1], z[x, y + 1]) for x, y in z if (x + 1, y + 1) in z}
 
 
+def test_frames_of_a_survey_meet_their_counts_once(spark, small_dir):
+    plan = mapping.survey_progress(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.split("Union")[0].count("Join") == 1
+
+
 def test_parameter_points_are_worked_out_once(spark, small_dir):
     points = mapping.parameter_map(spark, small_dir)
     assert not [f for f in points.inputFiles() if "nav_track" in f]
