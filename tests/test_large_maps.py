@@ -42,6 +42,14 @@ def test_blocks_of_nodes_meet_without_a_seam(spark):
     assert cells == {(x, y): (z[x, y], z[x + 1, y], z[x + 1, y + 1], z[x, y + 1]) for x, y in z if (x + 1, y + 1) in z}
 
 
+def test_a_map_is_written_to_one_file(spark, tmp_path):
+    cells = spark.range(0, 4000, numPartitions=8).selectExpr(
+        "id % 5 map_id", "cast(id / 1000 as decimal(10,4)) lat", "cast(1 as decimal(10,4)) lng", "1.5D depth", "'#FFFFFF50' color")
+    files.export_delimited(cells, str(tmp_path / "grid"))
+    assert [len(list(d.glob("*.csv"))) for d in (tmp_path / "grid").glob("map_id=*")] == [1] * 5
+    assert files.read_delimited(spark, str(tmp_path / "grid")).count() == 4000
+
+
 def test_frames_of_a_survey_meet_their_counts_once(spark, small_dir):
     plan = mapping.survey_progress(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.split("Union")[0].count("Join") == 1
