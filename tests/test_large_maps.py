@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from keelson.operators import depth as D
+from keelson.operators import maps as M
 from keelson.operators import surface as G
 from keelson.plans import mapping
 from keelson.sources import files
@@ -70,3 +73,26 @@ def test_parameter_points_are_worked_out_once(spark, small_dir):
         rows.sort()
         want = rows if len(rows) <= 7 else [rows[j * (len(rows) - 1) // 6] for j in range(7)]
         assert sorted(few[m]) == want
+
+
+def test_points_stay_in_place_when_they_meet_their_map(spark):
+    points = spark.range(0, 60).selectExpr(
+        "id % 2 map_id", "timestamp_seconds(id) ts", "id * 0.1D lng", "id % 7 * 0.1D lat", "id * 1.0D value", "cast(id as int) ix", "0 iy", "id * 1.0D z")
+    requests = spark.createDataFrame([(0, None, None, "temp_c"), (1, 1.0, 9.0, "")], "map_id LONG, zmin DOUBLE, zmax DOUBLE, param STRING")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for df in (M.bin_points(points), G.classify_surface(points, requests), D.trim_outliers(points, ["map_id"], "value")):
+            assert "BroadcastHashJoin" in _exchanges(df) and df.count() > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_each_expression_is_worked_out_once_a_row(spark):
+    rows = spark.createDataFrame([(1, 2.0, {3: "4.5"}), (2, None, None)], "rec_id LONG, depth_m DOUBLE, sonde MAP<INT, STRING>")
+    requests = spark.createDataFrame(
+        [(1, "depth_m "), (2, " depth_m"), (3, "cast(sonde[3] as double)"), (4, "no_such_name"), (5, "1 +")], "map_id LONG, param STRING")
+    values, places = M.evaluate_parameters(rows, requests)
+    first, second = (r["_values"] for r in values.orderBy("rec_id").collect())
+    assert len(first) == 4 and second == [None] * 4
+    assert {r["map_id"]: first[r["_nth"]] for r in places.collect()} == {1: 2.0, 2: 2.0, 3: 4.5, 4: None, 5: None}
