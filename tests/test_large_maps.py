@@ -75,6 +75,15 @@ def test_parameter_points_are_worked_out_once(spark, small_dir):
         assert sorted(few[m]) == want
 
 
+def test_cells_between_two_levels_are_left_out_where_they_are_found(spark):
+    raster = spark.range(0, 12 * 12).selectExpr(
+        "1L map_id", "cast(id % 12 as int) ix", "cast(id div 12 as int) iy", "id % 12 * 0.1D lng", "id div 12 * 0.1D lat", "id % 12 * 0.3D + 0.15D z")
+    found = {(r.ix, r.iy) for r in G.raster_cells(raster, F.lit(1.0)).collect()}
+    assert found == {(x, y) for x in (2, 6, 9) for y in range(11)}
+    lines = {(r.ix, r.iy) for r in G.chart_contours(raster).where("level_m = 2.5").collect()}
+    assert lines == {(7, y) for y in range(11)}
+
+
 def test_points_stay_in_place_when_they_meet_their_map(spark):
     points = spark.range(0, 60).selectExpr(
         "id % 2 map_id", "timestamp_seconds(id) ts", "id * 0.1D lng", "id % 7 * 0.1D lat", "id * 1.0D value", "cast(id as int) ix", "0 iy", "id * 1.0D z")
