@@ -105,3 +105,17 @@ def test_each_expression_is_worked_out_once_a_row(spark):
     first, second = (r["_values"] for r in values.orderBy("rec_id").collect())
     assert len(first) == 4 and second == [None] * 4
     assert {r["map_id"]: first[r["_nth"]] for r in places.collect()} == {1: 2.0, 2: 2.0, 3: 4.5, 4: None, 5: None}
+
+
+def test_a_mesh_reads_its_points_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for part in rows:
+            read.add(len(part))
+            yield part
+
+    grid = spark.range(0, 900).selectExpr("1L map_id", "id % 30 * 0.1D lng", "id div 30 * 0.1D lat", "id * 1.0D mean_value")
+    mesh = G.triangulate_survey(grid.mapInPandas(counted, grid.schema), tile_points=50)
+    assert mesh.count() == 2 * 29 * 29
+    assert read.value == 900
