@@ -119,3 +119,16 @@ def test_a_mesh_reads_its_points_once(spark):
     mesh = G.triangulate_survey(grid.mapInPandas(counted, grid.schema), tile_points=50)
     assert mesh.count() == 2 * 29 * 29
     assert read.value == 900
+
+
+def test_a_surface_is_smoothed_where_its_blocks_stand(spark):
+    rng = np.random.default_rng(4)
+    corners = [(m, 0, 0, *p) for m in (1, 2) for p in rng.random((60, 3)).tolist()]
+    bins = spark.createDataFrame(corners, "map_id LONG, ix INT, iy INT, lng DOUBLE, lat DOUBLE, mean_value DOUBLE")
+    extent = spark.createDataFrame([(m, 0.0, 1.0, 0.0, 1.0) for m in (1, 2)], "map_id LONG, min_lng DOUBLE, max_lng DOUBLE, min_lat DOUBLE, max_lat DOUBLE")
+    mesh = G.triangulate_survey(bins)
+    smooth = G.smooth_surface(G.surface_blocks(mesh, extent, 203, 101, margin=2), theta=1.5, radius=2)
+    assert "Exchange" not in _exchanges(smooth).split("FlatMapCoGroups")[0]
+    want = {(r.map_id, r.ix, r.iy): r for r in G.smooth_surface(G.interpolate_surface(mesh, extent, 203, 101), theta=1.5, radius=2).collect()}
+    got = {(r.map_id, r.ix, r.iy): r for r in smooth.collect()}
+    assert got == want and len(got) == 2 * 203 * 101 and any(r.z is None for r in got.values())
