@@ -121,7 +121,7 @@ def test_a_mesh_reads_its_points_once(spark):
     assert read.value == 900
 
 
-def test_a_surface_is_smoothed_where_its_blocks_stand(spark):
+def test_a_surface_is_smoothed_and_cut_where_its_blocks_stand(spark):
     rng = np.random.default_rng(4)
     corners = [(m, 0, 0, *p) for m in (1, 2) for p in rng.random((60, 3)).tolist()]
     bins = spark.createDataFrame(corners, "map_id LONG, ix INT, iy INT, lng DOUBLE, lat DOUBLE, mean_value DOUBLE")
@@ -132,3 +132,9 @@ def test_a_surface_is_smoothed_where_its_blocks_stand(spark):
     want = {(r.map_id, r.ix, r.iy): r for r in G.smooth_surface(G.interpolate_surface(mesh, extent, 203, 101), theta=1.5, radius=2).collect()}
     got = {(r.map_id, r.ix, r.iy): r for r in smooth.collect()}
     assert got == want and len(got) == 2 * 203 * 101 and any(r.z is None for r in got.values())
+    blocks = G.surface_blocks(mesh, extent, 203, 101, margin=1)
+    cells = G.raster_cells(blocks, F.lit(0.1))
+    assert "Exchange" not in _exchanges(cells).split("FlatMapCoGroups")[0]
+    nodes = G.interpolate_surface(mesh, extent, 203, 101)
+    assert {*G.block_nodes(blocks).collect()} == {*nodes.collect()}
+    assert sorted(cells.collect()) == sorted(G.raster_cells(nodes, F.lit(0.1)).collect())
